@@ -18,7 +18,7 @@ def upsert_replace(target: DataFrame, winners: DataFrame, keys: list[str]) -> Da
     Nothing is deleted besides the replaced rows; an empty batch changes
     nothing. `winners` must hold one row per key.
     """
-    kept = target.join(winners.select(*keys), keys, "left_anti")
+    kept = target.join(winners.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(winners.select(*target.columns))
 
 

@@ -67,17 +67,23 @@ def split_batch(lines: DataFrame) -> Batch:
     """Entity rows per unit: label first appearances, distinct versions and first lines."""
     labels = {}
     for t, (lbl, _, _) in LABELS.items():
-        labels[t] = lines.filter(F.col(lbl).isNotNull()).groupBy("_unit", F.col(lbl).alias("label")).agg(F.min(line_order()).alias("_first"))
+        labels[t] = lines.filter(F.col(lbl).isNotNull()).groupBy("_unit", F.col(lbl).alias("label")).agg(F.min(line_order()).alias("_first")).persist()
     return Batch(
         lines=lines,
         labels=labels,
-        customers=versions(lines, CUSTOMER_COLUMNS),
-        products=versions(lines, PRODUCT_COLUMNS),
-        sales=versions(lines, SALE_LABEL_COLUMNS),
-        items=first_lines(lines),
+        customers=versions(lines, CUSTOMER_COLUMNS).persist(),
+        products=versions(lines, PRODUCT_COLUMNS).persist(),
+        sales=versions(lines, SALE_LABEL_COLUMNS).persist(),
+        items=first_lines(lines).persist(),
     )
 
 
+def release(batch: Batch) -> None:
+    """Drop the cached entity rows of a batch."""
+    for df in [*batch.labels.values(), batch.customers, batch.products, batch.sales, batch.items]:
+        df.unpersist()
+
+
 def _in_units(df: DataFrame, units: DataFrame | None) -> DataFrame:
     return df if units is None else df.join(units, "_unit", "left_semi")
 
@@ -180,7 +186,7 @@ def counts_per_unit(batch: Batch) -> DataFrame:
         ("products", batch.products, PRODUCT_COLUMNS),
         ("sales", batch.sales, SALE_LABEL_COLUMNS),
     ):
-        d = frame.groupBy("_unit", *cols).agg()
+        d = frame.select("_unit", *cols).distinct()
         parts.append(d.groupBy("_unit").agg(F.count(F.lit(1)).alias(f"{t}_sent")))
     parts.append(batch.items.groupBy("_unit").agg(F.count(F.lit(1)).alias("sale_items_sent")))
     out = reduce(lambda a, b: a.join(b, "_unit", "left"), parts)
@@ -297,6 +303,7 @@ def load_units(lines: DataFrame, stored: dict[str, DataFrame], as_of=None, valid
     else:
         units = batch.lines.select("_unit").distinct()
         accepted = units
+    accepted = accepted.persist()
     merged, _ = merged_tables(batch, stored, accepted)
     return merged, sequential_metrics(batch, stored, units, accepted)
 
