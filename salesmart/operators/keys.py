@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.sources.tables import shared_folder
+
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "_n", start: Column | int = 1) -> DataFrame:
     """Add a dense 1-based position (plus start - 1) in a total order, without one-task windows.
 
-    The rows are range-partitioned and sorted by Spark; each partition's
-    size is counted, turned into offsets (one row per partition) and joined
-    back, so numbering stays distributed however many rows there are. The
-    order must be total for the numbering to be reproducible.
+    The rows are range-partitioned and sorted by Spark and checkpointed
+    with their partition and position; each partition's size is counted,
+    turned into offsets (one row per partition) and joined back, so
+    numbering stays distributed however many rows there are. The order must
+    be total for the numbering to be reproducible.
     """
+    shared_folder(df.sparkSession)
     s = df.sort(*order).withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    s = s.withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    # Partition ids and positions are fixed once, in a reliable checkpoint, so
+    # the counting branch and the numbering branch see the same rows.
+    s = s.withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)).checkpoint()
     offsets = (
         s.groupBy("_pid")
         .agg(F.count(F.lit(1)).alias("_cnt"))

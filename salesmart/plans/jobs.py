@@ -289,7 +289,8 @@ def upsert_ignore_channels(spark, location):
 
 def validate_batch(spark, location, as_of: _dt.date = RULES_AS_OF):
     batch = load.split_batch(_batch(spark, location))
-    return load.validate(batch, _stored(spark, location), as_of)
+    stored = _stored(spark, location)
+    return load.validate(batch, stored, as_of, load.merged_tables(batch, stored, cache=True))
 
 
 def load_metrics(spark, location):
@@ -315,14 +316,15 @@ def ingest_day(spark, location, day=DEFAULT_DAY, as_of: _dt.date | None = RULES_
     batch = load.split_batch(lines)
     sent = load.counts_per_unit(batch).collect()[0]
     log.info("day %s: %s rows read; sent %s", d, sent["rows_read"], {t: sent[f"{t}_sent"] for t in TABLE_ORDER})
-    violations = load.validate(batch, stored, as_of)
+    merge = load.merged_tables(batch, stored, cache=True)
+    violations = load.validate(batch, stored, as_of, merge)
     report = violations.groupBy("table_name", "rule").count().collect()
     if report:
         log.warning("day %s rejected: %s", d, sorted((r["table_name"], r["rule"], r["count"]) for r in report))
         rows = [(t, before[t], int(sent[f"{t}_sent"]), before[t], "rejected") for t in TABLE_ORDER]
         lines.unpersist()
         return spark.createDataFrame(rows, load.METRIC_SCHEMA)
-    merged, _ = load.merged_tables(batch, stored)
+    merged, _ = merge
     out = fresh_location(spark, "warehouse")
     write_warehouse(merged, out)
     lines.unpersist()

@@ -104,35 +104,47 @@ def sale_versions_with_ids(sales: DataFrame, dims: dict[str, DataFrame]) -> Data
     return s.drop("channel", "channel_campaigns")
 
 
-def merged_tables(batch: Batch, stored: dict[str, DataFrame], units: DataFrame | None = None) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """(merged tables, rows written) after applying the given units in order."""
+def merged_tables(
+    batch: Batch, stored: dict[str, DataFrame], units: DataFrame | None = None, cache: bool = False
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """(merged tables, rows written) after applying the given units in order.
+
+    With cache=True the label tables, the written rows and the merged tables
+    are persisted, for callers that validate and then write the same merge.
+    """
     dims = assigned_labels(batch, stored, units)
+    if cache:
+        dims = {k: v.persist() for k, v in dims.items()}
     cust = latest_versions(_in_units(batch.customers, units), "customer_id", CUSTOMER_COLUMNS).drop("_unit")
     prod = latest_versions(_in_units(batch.products, units), "product_id", PRODUCT_COLUMNS).drop("_unit")
     sales_v = sale_versions_with_ids(_in_units(batch.sales, units), dims)
     sales = latest_versions(sales_v, "sale_id", ["sale_id", "sale_date", "customer_id", "channel_id", "campaign_id"]).drop("_unit")
     items = latest_lines(_in_units(batch.items, units)).drop("_unit")
     written = {"customers": cust, "products": prod, "sales": sales, "sale_items": items}
+    for t in ("channels", "campaigns"):
+        _, id_col, _ = LABELS[t]
+        written[t] = dims[t].join(stored[t].select(id_col), id_col, "left_anti")
+    if cache:
+        written = {k: v.persist() for k, v in written.items()}
     merged = {
-        "customers": upsert_replace(stored["customers"], cust, ["customer_id"]),
-        "products": upsert_replace(stored["products"], prod, ["product_id"]),
+        "customers": upsert_replace(stored["customers"], written["customers"], ["customer_id"]),
+        "products": upsert_replace(stored["products"], written["products"], ["product_id"]),
         "channels": dims["channels"],
         "campaigns": dims["campaigns"],
-        "sales": upsert_replace(stored["sales"], sales, ["sale_id"]),
-        "sale_items": upsert_replace(stored["sale_items"], items, PAIR),
+        "sales": upsert_replace(stored["sales"], written["sales"], ["sale_id"]),
+        "sale_items": upsert_replace(stored["sale_items"], written["sale_items"], PAIR),
     }
-    for t in ("channels", "campaigns"):
-        _, id_col, name_col = LABELS[t]
-        written[t] = dims[t].join(stored[t].select(id_col), id_col, "left_anti")
+    if cache:
+        merged = {k: v.persist() for k, v in merged.items()}
     return merged, written
 
 
-def sent_rows(batch: Batch, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def sent_rows(batch: Batch, stored: dict[str, DataFrame], dims: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Entity rows the batch sends, in table shape, for the row rules.
 
     Labels carry the id they have or would get; sales carry those ids.
     """
-    dims = assigned_labels(batch, stored)
+    dims = dims or assigned_labels(batch, stored)
     sent = {}
     for t, (_, id_col, name_col) in LABELS.items():
         labels = batch.labels[t].select("_unit", "label").distinct()
@@ -169,10 +181,15 @@ def key_rule_violations(merged: dict[str, DataFrame], written: dict[str, DataFra
     return reduce(lambda a, b: a.unionByName(b.select("table_name", "rule", "row_key")), frames)
 
 
-def validate(batch: Batch, stored: dict[str, DataFrame], as_of=None) -> DataFrame:
-    """Every violation of a batch taken as one unit: (table_name, rule, row_key), repeats collapsed."""
-    rows = row_rule_violations(sent_rows(batch, stored), as_of).drop("_unit")
-    merged, written = merged_tables(batch, stored)
+def validate(batch: Batch, stored: dict[str, DataFrame], as_of=None, merge=None) -> DataFrame:
+    """Every violation of a batch taken as one unit: (table_name, rule, row_key), repeats collapsed.
+
+    `merge` is a (merged, written) pair from merged_tables for the same
+    batch, to share it with a following write.
+    """
+    merged, written = merge or merged_tables(batch, stored)
+    dims = {t: merged[t] for t in LABELS}
+    rows = row_rule_violations(sent_rows(batch, stored, dims), as_of).drop("_unit")
     return rows.unionByName(key_rule_violations(merged, written)).distinct()
 
 
@@ -223,7 +240,8 @@ def resolve_acceptance(batch: Batch, stored: dict[str, DataFrame], as_of) -> tup
     earliest unit first.
     """
     units = batch.lines.select("_unit").distinct()
-    bad_rows = row_rule_violations(sent_rows(batch, stored), as_of).select("_unit").distinct()
+    dims = {k: v.persist() for k, v in assigned_labels(batch, stored).items()}
+    bad_rows = row_rule_violations(sent_rows(batch, stored, dims), as_of).select("_unit").distinct()
     accepted = units.join(bad_rows, "_unit", "left_anti")
     rejected_by_keys: list = []
     while True:
