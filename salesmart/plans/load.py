@@ -164,18 +164,25 @@ def row_rule_violations(sent: dict[str, DataFrame], as_of) -> DataFrame:
 
 
 def key_rule_violations(merged: dict[str, DataFrame], written: dict[str, DataFrame]) -> DataFrame:
-    """Primary-key, unique and foreign-key violations of the written rows in the merged tables."""
+    """Primary-key, unique and foreign-key violations of the written rows in the merged tables.
+
+    Each check first narrows the merged table to rows sharing a key with a
+    written row (a semi join), so a daily load never regroups the whole
+    warehouse.
+    """
     frames = []
     for t in TABLE_ORDER:
         pk = primary_key(t)
-        keys = written[t].select(F.col(pk).cast("long").alias("row_key")).filter(F.col("row_key").isNotNull()).distinct()
-        frames.append(C.primary_key_violations(merged[t], t).select("table_name", "rule", "row_key").join(keys, "row_key", "left_semi"))
+        keys = written[t].select(pk).filter(F.col(pk).isNotNull()).distinct()
+        touched = merged[t].join(keys, pk, "left_semi")
+        frames.append(C.primary_key_violations(touched, t).select("table_name", "rule", "row_key"))
         nulls = written[t].filter(F.col(pk).isNull()).select(F.lit(t).alias("table_name"), F.lit("primary_key").alias("rule"), F.lit(None).cast("long").alias("row_key"))
         frames.append(nulls)
     for t, keys in C.UNIQUE:
         pk = primary_key(t)
         wk = written[t].select(F.col(pk).cast("long").alias("row_key")).distinct()
-        frames.append(C.unique_violations(merged[t], t, keys).join(wk, "row_key", "left_semi"))
+        touched = merged[t].join(written[t].select(*keys).dropna().distinct(), keys, "left_semi")
+        frames.append(C.unique_violations(touched, t, keys).join(wk, "row_key", "left_semi"))
     for child, col, parent in C.FOREIGN_KEYS:
         frames.append(C.foreign_key_violations(written[child], child, col, merged[parent], parent))
     return reduce(lambda a, b: a.unionByName(b.select("table_name", "rule", "row_key")), frames)
