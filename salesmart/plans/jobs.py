@@ -52,6 +52,15 @@ def _stored(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     return read_warehouse(spark, location)
 
 
+def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of all tables in one job."""
+    parts = [tables[t].agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("t"), "n") for t in TABLE_ORDER]
+    u = parts[0]
+    for p in parts[1:]:
+        u = u.unionByName(p)
+    return {r["t"]: int(r["n"]) for r in u.collect()}
+
+
 def _written(spark: SparkSession, df: DataFrame, purpose: str, name: str) -> DataFrame:
     out = fresh_location(spark, purpose)
     path = write_table(df, out, name)
@@ -307,7 +316,7 @@ def ingest_day(spark, location, day=DEFAULT_DAY, as_of: _dt.date | None = RULES_
     d = check_day(day)
     stored = _stored(spark, location)
     lines = load.day_lines(_clean(spark, location), d)
-    before = {t: stored[t].count() for t in TABLE_ORDER}
+    before = _row_counts(stored)
     if lines.isEmpty():
         log.info("day %s: no rows, nothing to load", d)
         rows = [(t, before[t], 0, before[t], "empty") for t in TABLE_ORDER]
