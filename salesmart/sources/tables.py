@@ -59,16 +59,16 @@ def write_warehouse(tables: dict[str, DataFrame], location: str, prefix: str = S
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared work folder: the session's spark.checkpoint.dir.
 
-    It is read from the session. Only when no folder is configured (a local
-    test session) a private one is created and registered as the session's
-    checkpoint folder.
+    A local session without one gets a private folder. On a cluster a missing
+    setting is an error, since executors do not see each other's disks.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = tempfile.mkdtemp(prefix="salesmart-")
-        sc.setCheckpointDir(folder)
-        folder = sc.getCheckpointDir() or folder
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+        folder = sc.getCheckpointDir()
     return folder
 
 
