@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.llm import exact_dedup, mixing, packing, simhash
+from salesmart.llm import exact_dedup, mixing, packing, quality, simhash, toxicity
 from salesmart.sources.tables import read_table
 
 
@@ -34,3 +35,26 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in a mix in which sources weigh the square root of their size."""
     docs = read_table(spark, folder, "documents", ["doc_id", "source"])
     return mixing.mix(docs, mixing.tempered_weights(docs)).select("doc_id", "source", "position")
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the fold that no model learns labels from."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds == fold
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from two thirds of the labels; 0.7 and up is toxic."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    out = held_out(3, 1)
+    model = toxicity.fit(docs, read_table(spark, folder, "labels").where(~out))
+    scores = toxicity.score(docs, model)
+    return scores.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labels; 0.3 and up is good."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    out = held_out(5, 0)
+    model = quality.fit(docs, read_table(spark, folder, "labels").where(~out))
+    scores = quality.score(docs, model)
+    return scores.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
