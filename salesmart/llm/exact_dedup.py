@@ -48,7 +48,9 @@ def equal_texts(
     single = alone.unionByName(alone_too).select(
         "_id", F.col("_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256"
     )
+    # Read from a table, the groups are a side of their own, so Spark can split the rows of a very large group.
     groups = maybe.groupBy("text_sha256").agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = stored(groups, "text-groups")
     grouped = maybe.join(groups, "text_sha256").select("_id", "keep_id", "group_size", "text_sha256")
     return single.unionByName(grouped).select(
         F.col("_id").alias(id_col),
