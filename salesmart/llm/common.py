@@ -69,6 +69,19 @@ def by_filter(df: DataFrame, table: DataFrame, slot: Column, keep: bool = True)
     return df.join(t, hit, "left_semi" if keep else "left_anti").drop("_slot")
 
 
+def without(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Rows whose id is not in the one-column frame `ids`; only rows that may be are shuffled.
+
+    Rows with a null id stay.
+    """
+    ids = stored(ids.select(F.col(id_col).alias("_gone")), "dropped-ids")
+    bits = filter_bits(ids.count())
+    table = bit_table(ids.select(slot_of(F.xxhash64("_gone"), bits).alias("slot")))
+    slot = slot_of(F.xxhash64(id_col), bits)
+    maybe = by_filter(docs, table, slot)
+    return by_filter(docs, table, slot, keep=False).unionByName(maybe.join(ids, maybe[id_col] == ids["_gone"], "left_anti"))
+
+
 def numbered(df: DataFrame, key: str, block: str, nth: str, to: str) -> DataFrame:
     """Number the rows of each key from 0 without bringing a key's rows together.
 

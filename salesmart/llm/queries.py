@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import exact_dedup, mixing, packing, quality, simhash, toxicity
+from salesmart.llm import (
+    exact_dedup,
+    line_dedup,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    simhash,
+    substring_dedup,
+    toxicity,
+    warc,
+)
 from salesmart.sources.tables import read_table
 
 
@@ -16,6 +27,18 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as WARC records and read back, with size and digest of what was read."""
+    index = warc.index(spark, warc.write(read_table(spark, folder, "pages")))
+    return warc.read(index).select(
+        "page_id",
+        F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(warc.sha1_base32(F.col("payload")), "payload_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces placed in sequences of at most 2048 tokens."""
     return packing.pack(read_table(spark, folder, "documents"), tokenizer_file(), room=2048, end=0)
@@ -26,11 +49,27 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, radius=2)
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth vector."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by equal text, and which of each group stays."""
     return exact_dedup.equal_texts(read_table(spark, folder, "documents"))
 
 
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the runs of 35 words that occur more than once, as counts and a digest of what is left."""
+    left = substring_dedup.remove_repeats(read_table(spark, folder, "documents"), window=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without lines that equal an earlier line or differ from one by a single character."""
+    return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"), edits=1)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in a mix in which sources weigh the square root of their size."""
     docs = read_table(spark, folder, "documents", ["doc_id", "source"])

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import stored, text_of
+from salesmart.llm.common import stored, text_of, without
 from salesmart.llm.links import components
 
 SEED = 42
@@ -187,6 +187,9 @@ def near_duplicates(
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """Documents without near duplicates: of each group the row with the smallest doc_id stays."""
+    """Documents without near duplicates: of each group the row with the smallest doc_id stays.
+
+    Rows repeated with that id stay together, as do rows without an id.
+    """
     groups = near_duplicates(docs, shingle=shingle, radius=radius)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    return without(docs, groups.where("doc_id <> component_id").select("doc_id"))
