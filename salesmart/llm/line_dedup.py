@@ -8,18 +8,21 @@ a banded bit-parallel edit distance decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.common import bit_table, by_filter, filter_bits, slot_of, stored, text_of
 
-BLANK = r"^\s*$"
+
+
+def blank(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r\v\f")) == ""
 
 
 def within(a: str, b: str, limit: int) -> bool:
@@ -56,24 +59,29 @@ def segment_bounds(length: int, parts: int) -> list[tuple[int, int]]:
     return [(length * i // parts, length * (i + 1) // parts) for i in range(parts)]
 
 
-def segment_keys(line: str, edits: int) -> Iterator[tuple[int, int]]:
-    """(key, shorter) under which a line is looked up: -1 for its own segments, else for lines `shorter` characters shorter.
+def own_keys(line: str, edits: int) -> set[tuple[int, int]]:
+    """(key, 0) of each of a line's own segments, under which it can be found."""
+    bounds = segment_bounds(len(line), edits + 1)
+    return {(segment_key(line[a:b], i, len(line)), 0) for i, (a, b) in enumerate(bounds)}
+
+
+def lookup_keys(line: str, edits: int) -> set[tuple[int, int]]:
+    """(key, shorter) under which a line finds lines that are `shorter` characters shorter.
 
     Of the places where a segment of a shorter line could lie, only those are
     tried that leave the edits before and after it within the limit.
     """
-    parts, n = edits + 1, len(line)
-
-    def key(part: int, length: int, text: str) -> int:
-        return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), part << 40 | length) - (1 << 63)
-
-    for i, (a, b) in enumerate(segment_bounds(n, parts)):
-        yield key(i, n, line[a:b]), -1
+    n, found = len(line), set()
     for shorter in range(min(edits, n - 1) + 1):
-        for i, (a, b) in enumerate(segment_bounds(n - shorter, parts)):
+        for i, (a, b) in enumerate(segment_bounds(n - shorter, edits + 1)):
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
                 if 0 <= a + shift and b + shift <= n:
-                    yield key(i, n - shorter, line[a + shift : b + shift]), shorter
+                    found.add((segment_key(line[a + shift : b + shift], i, n - shorter), shorter))
+    return found
+
+
+def segment_key(text: str, part: int, length: int) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), part << 40 | length) - (1 << 63)
 
 
 def letter_sketch(line: str) -> int:
@@ -83,7 +91,7 @@ def letter_sketch(line: str) -> int:
     return int(np.packbits(odd.astype(np.uint8)).view(">u4")[0]) - (1 << 31)
 
 
-def _lookups(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
+def _keyed(batches: Iterator[pa.RecordBatch], edits: int, keys: Callable) -> Iterator[pa.RecordBatch]:
     names = ["key", "doc", "pos", "sketch", "shorter"]
     types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
     for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
@@ -92,7 +100,7 @@ def _lookups(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.Recor
             lines = text.split("\n")
             for pos in stay:
                 sketch = letter_sketch(lines[pos])
-                rows += [(k, doc, pos, sketch, s) for k, s in set(segment_keys(lines[pos], edits))]
+                rows += [(k, doc, pos, sketch, s) for k, s in keys(lines[pos], edits)]
         columns = list(zip(*rows, strict=True)) or [[]] * 5
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
@@ -128,7 +136,7 @@ def remove_repeated_lines(
         F.col(id_col).cast("long").alias("_id"), text_of(text_col).alias("_text"), *[F.col(c).alias(f"_keep_{c}") for c in keep]
     )
     named = source.select("_id", "_text").where("_id is not null")
-    lines = named.select("_id", F.posexplode(F.split("_text", "\n"))).where(~F.col("col").rlike(BLANK))
+    lines = named.select("_id", F.posexplode(F.split("_text", "\n"))).where(~blank(F.col("col")))
     hashes = lines.select("_id", "pos", F.xxhash64("col").alias("a"), F.xxhash64(F.lit(1), "col").alias("b"))
     firsts = hashes.groupBy("a", "b").agg(F.min(F.struct("_id", "pos")).alias("first"))
     firsts = firsts.groupBy(F.col("first._id").alias("_id")).agg(F.collect_list("first.pos").alias("stay"))
@@ -136,11 +144,14 @@ def remove_repeated_lines(
     kept = stored(named.join(firsts, "_id"), "lines-once")
 
     # Each line is looked up under its own segments by lines as long or longer.
-    lookups = kept.select("_id", "_text", "stay").mapInArrow(
-        partial(_lookups, edits=edits), "key long, doc long, pos int, sketch int, shorter int"
+    own, longer = (
+        kept.select("_id", "_text", "stay").mapInArrow(
+            partial(_keyed, edits=edits, keys=keys), "key long, doc long, pos int, sketch int, shorter int"
+        )
+        for keys in (own_keys, lookup_keys)
     )
-    own = lookups.where("shorter = -1").select("key", F.struct("doc", "pos").alias("x"), F.col("sketch").alias("s"))
-    longer = lookups.where("shorter >= 0").select("key", F.struct("doc", "pos").alias("y"), "sketch", "shorter")
+    own = own.select("key", F.struct("doc", "pos").alias("x"), F.col("sketch").alias("s"))
+    longer = longer.select("key", F.struct("doc", "pos").alias("y"), "sketch", "shorter")
     alike = F.expr(f"x <> y and (shorter > 0 or x < y) and bit_count((s ^ sketch) & 4294967295L) <= {2 * edits}")
     pairs = own.join(longer, "key").where(alike).select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
     pairs = stored(pairs.distinct(), "similar-lines")
@@ -159,7 +170,8 @@ def remove_repeated_lines(
         "_id", F.array_except("stay", F.coalesce("near", F.array().cast("array<int>"))).alias("stay")
     )
     every = F.split("_text", "\n")
-    left = F.filter(every, lambda line, i: F.col("_id").isNull() | line.rlike(BLANK) | F.array_contains(F.coalesce("stay", F.array().cast("array<int>")), i))
+    places = F.coalesce("stay", F.array().cast("array<int>"))
+    left = F.filter(every, lambda line, i: F.array_contains(places, i) | F.col("_id").isNull() | blank(line))
     out = source.join(stay, "_id", "left").select("*", every.alias("every"), left.alias("left"))
     return out.select(
         F.col("_id").alias(id_col),

@@ -29,8 +29,8 @@ def test_banded_distance_and_segments_miss_nothing():
             assert ld.within(a, b, limit) == near, (a, b, limit)
             if near and a and b:
                 short, long = sorted((a, b), key=len)
-                own = {k for k, s in ld.segment_keys(short, limit) if s == -1}
-                assert own & {k for k, s in ld.segment_keys(long, limit) if s == len(long) - len(short)}
+                own = {k for k, _ in ld.own_keys(short, limit)}
+                assert own & {k for k, s in ld.lookup_keys(long, limit) if s == len(long) - len(short)}
                 assert ((ld.letter_sketch(a) ^ ld.letter_sketch(b)) & 0xFFFFFFFF).bit_count() <= 2 * limit
 
 
