@@ -39,8 +39,6 @@ def check_day(day: str | _dt.date) -> _dt.date:
         return day
     if isinstance(day, str) and re.fullmatch(r"[0-9]{8}", day):
         return _dt.datetime.strptime(day, "%Y%m%d").date()
-    if isinstance(day, str) and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", day):
-        return _dt.date.fromisoformat(day)
     raise ValueError(f"day must be a date or eight digits yyyyMMdd, got {day!r}")
 
 

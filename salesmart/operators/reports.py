@@ -52,6 +52,34 @@ def daily_revenue(fact: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def daily_revenue_by_channel(fact: DataFrame, channels: DataFrame) -> DataFrame:
+    """Lines and exact net revenue per sale date and channel id; sums are made before names are joined."""
+    sums = fact.groupBy("sale_date", "channel_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("net_amount").cast(T.DecimalType(38, 6)).alias("revenue")
+    )
+    return sums.join(channels, "channel_id", "left").select("sale_date", "channel_id", "channel_name", "n_lines", "revenue")
+
+
+def product_margin(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, revenue, cost and margin per product, stored or sold.
+
+    A product without sales has zeros; one that is sold but not stored has no
+    cost and so no margin.
+    """
+    sums = fact.groupBy("product_id").agg(F.sum("quantity").alias("units"), F.sum("net_amount").alias("revenue"))
+    stored = products.select("product_id", "product_name", "category", "cost_price", F.lit(True).alias("known"))
+    out = stored.join(sums, "product_id", "full").withColumns(
+        {
+            "units": F.coalesce("units", F.lit(0)).cast("bigint"),
+            "revenue": F.coalesce("revenue", F.lit(0)).cast(T.DecimalType(38, 6)),
+        }
+    )
+    out = out.withColumn("cost", F.when(F.col("known"), F.col("units") * F.col("cost_price")).cast(T.DecimalType(38, 2)))
+    out = out.withColumn("margin", (F.col("revenue") - F.col("cost")).cast(T.DecimalType(38, 6)))
+    pct = F.when(F.col("revenue") != 0, 100 * F.col("margin").cast("double") / F.col("revenue").cast("double"))
+    return out.select("product_id", "product_name", "category", "units", "revenue", "cost", "margin", pct.alias("margin_pct"))
+
+
 def revenue_by_campaign(raw: DataFrame) -> DataFrame:
     """Sum of the raw reported line totals per exact campaign label, largest first; NULL campaign left out."""
     total = parse_money(F.col("item_total"), T.DecimalType(14, 2))

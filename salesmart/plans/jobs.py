@@ -20,11 +20,11 @@ from salesmart.functions.numbers import net_amount_or_full, parse_money
 from salesmart.functions.numbers import parse_percent as percent_value
 from salesmart.functions.stats import histogram, summary
 from salesmart.functions.text import normalize_age_range as age_label
-from salesmart.model import MONEY_TYPES, TABLE_ORDER, TEXT_COLUMNS, WAREHOUSE_SCHEMAS
+from salesmart.model import CUSTOMER_COLUMNS, MONEY_TYPES, PRODUCT_COLUMNS, TABLE_ORDER, TEXT_COLUMNS, WAREHOUSE_SCHEMAS
 from salesmart.operators import audit, clean, constraints, profile, reports, star
-from salesmart.operators.entities import batch_lines, first_lines, versions
+from salesmart.operators.entities import batch_lines, first_lines, latest_lines, latest_versions, versions
 from salesmart.operators.keys import assign_keys, attach_ids, first_seen_labels, lookup_existing, ranked_labels
-from salesmart.operators.upsert import delete_keys, upsert_ignore
+from salesmart.operators.upsert import delete_keys, upsert_ignore, upsert_replace
 from salesmart.plans import load
 from salesmart.sources.tables import fresh_location, read_extract, read_table, read_warehouse, write_table, write_warehouse
 
@@ -265,27 +265,30 @@ def extract_sale_items(spark, location):
     return f.select("sale_date", "item_id", "sale_id", "product_id", "quantity", "unit_price", "discount_percent")
 
 
-def _merged_whole_extract(spark, location):
-    batch = load.split_batch(_batch(spark, location))
-    stored = _stored(spark, location)
-    merged, _ = load.merged_tables(batch, stored)
-    return merged
+def _merged(spark, location, table: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One stored table with the extract's rows merged in, written and read back."""
+    return _written(spark, upsert_replace(_stored(spark, location)[table], rows, keys), "upsert", table)
 
 
 def upsert_customers(spark, location):
-    return _written(spark, _merged_whole_extract(spark, location)["customers"], "upsert", "customers")
+    rows = latest_versions(versions(_batch(spark, location), CUSTOMER_COLUMNS), "customer_id", CUSTOMER_COLUMNS)
+    return _merged(spark, location, "customers", rows.drop("_unit"), ["customer_id"])
 
 
 def upsert_products(spark, location):
-    return _written(spark, _merged_whole_extract(spark, location)["products"], "upsert", "products")
+    rows = latest_versions(versions(_batch(spark, location), PRODUCT_COLUMNS), "product_id", PRODUCT_COLUMNS)
+    return _merged(spark, location, "products", rows.drop("_unit"), ["product_id"])
 
 
 def upsert_sales(spark, location):
-    return _written(spark, _merged_whole_extract(spark, location)["sales"], "upsert", "sales")
+    with load.caching():
+        merged, _ = load.merged_tables(load.split_batch(_batch(spark, location)), _stored(spark, location))
+        return _written(spark, merged["sales"], "upsert", "sales")
 
 
 def upsert_sale_items(spark, location):
-    return _written(spark, _merged_whole_extract(spark, location)["sale_items"], "upsert", "sale_items")
+    rows = latest_lines(first_lines(_batch(spark, location)))
+    return _merged(spark, location, "sale_items", rows.drop("_unit"), load.PAIR)
 
 
 def upsert_ignore_channels(spark, location):
@@ -297,9 +300,9 @@ def upsert_ignore_channels(spark, location):
 
 
 def validate_batch(spark, location, as_of: _dt.date = RULES_AS_OF):
-    batch = load.split_batch(_batch(spark, location))
-    stored = _stored(spark, location)
-    return load.validate(batch, stored, as_of, load.merged_tables(batch, stored, cache=True))
+    with load.caching():
+        batch = load.split_batch(_batch(spark, location))
+        return _written(spark, load.validate(batch, _stored(spark, location), as_of), "validation", "violations")
 
 
 def load_metrics(spark, location):
@@ -311,9 +314,19 @@ def load_metrics(spark, location):
     )
 
 
-def ingest_day(spark, location, day=DEFAULT_DAY, as_of: _dt.date | None = RULES_AS_OF):
-    """Daily all-or-nothing load of one sale day; returns one row per table."""
+def ingest_day(spark, location, day=DEFAULT_DAY, as_of: _dt.date | None = RULES_AS_OF, out: str | None = None):
+    """Daily all-or-nothing load of one sale day; returns one row per table.
+
+    The new tables go to the folder `out`, under the names they were read by,
+    so that the next day can load from there. Without one they go to a fresh
+    folder, which is logged. An empty or rejected day writes nothing.
+    """
     d = check_day(day)
+    with load.caching():
+        return _ingest_day(spark, location, d, as_of, out or fresh_location(spark, "warehouse"))
+
+
+def _ingest_day(spark, location, d, as_of, out):
     stored = _stored(spark, location)
     lines = load.day_lines(_clean(spark, location), d)
     before = _row_counts(stored)
@@ -321,22 +334,19 @@ def ingest_day(spark, location, day=DEFAULT_DAY, as_of: _dt.date | None = RULES_
         log.info("day %s: no rows, nothing to load", d)
         rows = [(t, before[t], 0, before[t], "empty") for t in TABLE_ORDER]
         return spark.createDataFrame(rows, load.METRIC_SCHEMA)
-    lines = lines.persist()
-    batch = load.split_batch(lines)
+    batch = load.split_batch(load.cached(lines))
     sent = load.counts_per_unit(batch).collect()[0]
     log.info("day %s: %s rows read; sent %s", d, sent["rows_read"], {t: sent[f"{t}_sent"] for t in TABLE_ORDER})
-    merge = load.merged_tables(batch, stored, cache=True)
+    merge = load.merged_tables(batch, stored)
     violations = load.validate(batch, stored, as_of, merge)
     report = violations.groupBy("table_name", "rule").count().collect()
     if report:
         log.warning("day %s rejected: %s", d, sorted((r["table_name"], r["rule"], r["count"]) for r in report))
         rows = [(t, before[t], int(sent[f"{t}_sent"]), before[t], "rejected") for t in TABLE_ORDER]
-        lines.unpersist()
         return spark.createDataFrame(rows, load.METRIC_SCHEMA)
     merged, _ = merge
-    out = fresh_location(spark, "warehouse")
     write_warehouse(merged, out)
-    lines.unpersist()
+    log.info("day %s: tables written to %s", d, out)
     after = read_warehouse(spark, out)
     frames = [
         after[t].agg(F.count(F.lit(1)).alias("rows_after")).select(
@@ -354,26 +364,31 @@ def ingest_day(spark, location, day=DEFAULT_DAY, as_of: _dt.date | None = RULES_
     return res
 
 
-def ingest_range(spark, location, start=DEFAULT_RANGE[0], end=DEFAULT_RANGE[1], as_of: _dt.date | None = RULES_AS_OF):
-    """Backfill: every day from start to end applied in order, in one scan; final tables written once."""
+def ingest_range(
+    spark, location, start=DEFAULT_RANGE[0], end=DEFAULT_RANGE[1], as_of: _dt.date | None = RULES_AS_OF, out: str | None = None
+):
+    """Backfill: every day from start to end applied in order, in one scan; final tables written once, to `out` as in ingest_day."""
     s, e = check_day(start), check_day(end)
     stored = _stored(spark, location)
-    lines = load.range_lines(_clean(spark, location), s, e).persist()
-    merged, metrics = load.load_units(lines, stored, as_of)
-    out = fresh_location(spark, "warehouse")
-    metrics = _written(spark, metrics.withColumnRenamed("_unit", "sale_date"), "load-report", "ingest_range")
-    write_warehouse(merged, out)
-    lines.unpersist()
+    out = out or fresh_location(spark, "warehouse")
+    with load.caching():
+        lines = load.cached(load.range_lines(_clean(spark, location), s, e))
+        merged, metrics = load.load_units(lines, stored, as_of)
+        metrics = _written(spark, metrics.withColumnRenamed("_unit", "sale_date"), "load-report", "ingest_range")
+        write_warehouse(merged, out)
+    log.info("days %s to %s: tables written to %s", s, e, out)
     return metrics.select("sale_date", "table_name", "rows_before", "rows_sent", "rows_after", "status")
 
 
 def initial_load(spark, location):
     """Whole extract into an empty warehouse as one batch, without validation."""
     empty = {t: spark.createDataFrame([], WAREHOUSE_SCHEMAS[t]) for t in TABLE_ORDER}
-    lines = batch_lines(_clean(spark, location), F.lit(0))
-    merged, metrics = load.load_units(lines, empty, validate_rules=False)
     out = fresh_location(spark, "warehouse")
-    write_warehouse(merged, out)
+    with load.caching():
+        lines = batch_lines(_clean(spark, location), F.lit(0))
+        merged, metrics = load.load_units(lines, empty, validate_rules=False)
+        metrics = _written(spark, metrics, "load-report", "initial_load")
+        write_warehouse(merged, out)
     after = read_warehouse(spark, out)
     counts = [after[t].agg(F.count(F.lit(1)).alias("rows_after")).withColumn("table_name", F.lit(t)) for t in TABLE_ORDER]
     ca = counts[0]
@@ -415,6 +430,10 @@ def dim_product(spark, location):
     return star.dim_product(read_table(spark, location, "wh_products"))
 
 
+def dim_channel(spark, location):
+    return star.dim_channel(read_table(spark, location, "wh_channels"))
+
+
 def dim_campaign(spark, location):
     return star.dim_campaign(read_table(spark, location, "wh_campaigns"))
 
@@ -461,6 +480,16 @@ def daily_revenue(spark, location):
     return reports.daily_revenue(_fact(spark, location))
 
 
+def daily_revenue_by_channel(spark, location):
+    """Lines and net revenue of every sale date and channel."""
+    return reports.daily_revenue_by_channel(_fact(spark, location), dim_channel(spark, location))
+
+
+def product_margin(spark, location):
+    """What each product earned after its cost, products without sales included."""
+    return reports.product_margin(_fact(spark, location), read_table(spark, location, "wh_products"))
+
+
 def daily_revenue_from_extract(spark, location, k: int = 10):
     f = first_lines(_batch(spark, location))
     f = f.withColumn("net_amount", net_amount_or_full(F.col("quantity"), F.col("unit_price"), F.col("discount_percent")))

@@ -30,6 +30,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import reduce
 
@@ -51,6 +54,32 @@ PAIR = ["sale_id", "product_id"]
 METRIC_SCHEMA = "table_name string, rows_before bigint, rows_sent bigint, rows_after bigint, status string"
 
 
+_held: ContextVar[list[DataFrame] | None] = ContextVar("held", default=None)
+
+
+@contextmanager
+def caching() -> Iterator[None]:
+    """Let loads cache what they use repeatedly, and free all of it at the end of the block.
+
+    Outside such a block nothing is cached. Results must be written, not just
+    planned, before the block ends.
+    """
+    token = _held.set([])
+    try:
+        yield
+    finally:
+        for df in _held.get():
+            df.unpersist()
+        _held.reset(token)
+
+
+def cached(df: DataFrame) -> DataFrame:
+    held = _held.get()
+    if held is not None:
+        held.append(df.persist())
+    return df
+
+
 @dataclass
 class Batch:
     """Entity rows a batch sends, split by load unit (column _unit)."""
@@ -67,23 +96,18 @@ def split_batch(lines: DataFrame) -> Batch:
     """Entity rows per unit: label first appearances, distinct versions and first lines."""
     labels = {}
     for t, (lbl, _, _) in LABELS.items():
-        labels[t] = lines.filter(F.col(lbl).isNotNull()).groupBy("_unit", F.col(lbl).alias("label")).agg(F.min(line_order()).alias("_first")).persist()
+        seen = lines.filter(F.col(lbl).isNotNull()).groupBy("_unit", F.col(lbl).alias("label"))
+        labels[t] = cached(seen.agg(F.min(line_order()).alias("_first")))
     return Batch(
         lines=lines,
         labels=labels,
-        customers=versions(lines, CUSTOMER_COLUMNS).persist(),
-        products=versions(lines, PRODUCT_COLUMNS).persist(),
-        sales=versions(lines, SALE_LABEL_COLUMNS).persist(),
-        items=first_lines(lines).persist(),
+        customers=cached(versions(lines, CUSTOMER_COLUMNS)),
+        products=cached(versions(lines, PRODUCT_COLUMNS)),
+        sales=cached(versions(lines, SALE_LABEL_COLUMNS)),
+        items=cached(first_lines(lines)),
     )
 
 
-def release(batch: Batch) -> None:
-    """Drop the cached entity rows of a batch."""
-    for df in [*batch.labels.values(), batch.customers, batch.products, batch.sales, batch.items]:
-        df.unpersist()
-
-
 def _in_units(df: DataFrame, units: DataFrame | None) -> DataFrame:
     return df if units is None else df.join(units, "_unit", "left_semi")
 
@@ -105,16 +129,14 @@ def sale_versions_with_ids(sales: DataFrame, dims: dict[str, DataFrame]) -> Data
 
 
 def merged_tables(
-    batch: Batch, stored: dict[str, DataFrame], units: DataFrame | None = None, cache: bool = False
+    batch: Batch, stored: dict[str, DataFrame], units: DataFrame | None = None
 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """(merged tables, rows written) after applying the given units in order.
 
-    With cache=True the label tables, the written rows and the merged tables
-    are persisted, for callers that validate and then write the same merge.
+    Label tables and written rows are small next to the warehouse and may be
+    cached; the merged tables never are.
     """
-    dims = assigned_labels(batch, stored, units)
-    if cache:
-        dims = {k: v.persist() for k, v in dims.items()}
+    dims = {k: cached(v) for k, v in assigned_labels(batch, stored, units).items()}
     cust = latest_versions(_in_units(batch.customers, units), "customer_id", CUSTOMER_COLUMNS).drop("_unit")
     prod = latest_versions(_in_units(batch.products, units), "product_id", PRODUCT_COLUMNS).drop("_unit")
     sales_v = sale_versions_with_ids(_in_units(batch.sales, units), dims)
@@ -124,8 +146,7 @@ def merged_tables(
     for t in ("channels", "campaigns"):
         _, id_col, _ = LABELS[t]
         written[t] = dims[t].join(stored[t].select(id_col), id_col, "left_anti")
-    if cache:
-        written = {k: v.persist() for k, v in written.items()}
+    written = {k: cached(v) for k, v in written.items()}
     merged = {
         "customers": upsert_replace(stored["customers"], written["customers"], ["customer_id"]),
         "products": upsert_replace(stored["products"], written["products"], ["product_id"]),
@@ -134,8 +155,6 @@ def merged_tables(
         "sales": upsert_replace(stored["sales"], written["sales"], ["sale_id"]),
         "sale_items": upsert_replace(stored["sale_items"], written["sale_items"], PAIR),
     }
-    if cache:
-        merged = {k: v.persist() for k, v in merged.items()}
     return merged, written
 
 
@@ -247,14 +266,15 @@ def resolve_acceptance(batch: Batch, stored: dict[str, DataFrame], as_of) -> tup
     earliest unit first.
     """
     units = batch.lines.select("_unit").distinct()
-    dims = {k: v.persist() for k, v in assigned_labels(batch, stored).items()}
+    dims = {k: cached(v) for k, v in assigned_labels(batch, stored).items()}
     bad_rows = row_rule_violations(sent_rows(batch, stored, dims), as_of).select("_unit").distinct()
     accepted = units.join(bad_rows, "_unit", "left_anti")
     rejected_by_keys: list = []
     while True:
         acc = accepted
         if rejected_by_keys:
-            acc = acc.filter(~F.col("_unit").isin(rejected_by_keys))
+            gone = acc.sparkSession.createDataFrame([(u,) for u in rejected_by_keys], units.schema)
+            acc = acc.join(gone, "_unit", "left_anti")
         acc = acc.checkpoint() if rejected_by_keys else acc
         first_bad = _line_id_conflicts(batch, stored["sale_items"], acc).agg(F.min("_unit").alias("u")).collect()[0]["u"]
         if first_bad is None:
@@ -328,7 +348,7 @@ def load_units(lines: DataFrame, stored: dict[str, DataFrame], as_of=None, valid
     else:
         units = batch.lines.select("_unit").distinct()
         accepted = units
-    accepted = accepted.persist()
+    accepted = cached(accepted)
     merged, _ = merged_tables(batch, stored, accepted)
     return merged, sequential_metrics(batch, stored, units, accepted)
 

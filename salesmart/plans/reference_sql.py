@@ -364,7 +364,33 @@ ITEMS_PER_SALE = _summary("SELECT count(item_id) AS v FROM sales_extract GROUP B
 DATES_PER_SALE = _summary(f"SELECT count(DISTINCT {_day('sale_date')}) AS v FROM sales_extract GROUP BY sale_id")
 
 # Job name -> statement.
+_FACT = """(SELECT i.*, s.sale_date, s.channel_id,
+       i.quantity * i.unit_price * (100 - COALESCE(i.discount_percent, 0)) / 100 AS net
+FROM wh_sale_items i JOIN wh_sales s ON i.sale_id = s.sale_id)"""
+
+DIM_CHANNEL = "SELECT channel_id, channel_name FROM wh_channels"
+
+DAILY_REVENUE_BY_CHANNEL = f"""
+SELECT f.sale_date, f.channel_id, MAX(c.channel_name) AS channel_name, COUNT(*) AS n_lines, SUM(f.net) AS revenue
+FROM {_FACT} f LEFT JOIN wh_channels c ON f.channel_id = c.channel_id
+GROUP BY f.sale_date, f.channel_id
+"""
+
+PRODUCT_MARGIN = f"""
+WITH f AS (SELECT product_id, SUM(quantity) AS units, SUM(net) AS revenue FROM {_FACT} x GROUP BY product_id),
+     b AS (SELECT COALESCE(p.product_id, f.product_id) AS product_id, p.product_name, p.category,
+                  COALESCE(f.units, 0) AS units, COALESCE(f.revenue, 0) AS revenue,
+                  CASE WHEN p.product_id IS NOT NULL THEN COALESCE(f.units, 0) * p.cost_price END AS cost
+           FROM wh_products p FULL JOIN f ON p.product_id = f.product_id)
+SELECT *, revenue - cost AS margin,
+       CASE WHEN revenue <> 0 THEN 100 * CAST(revenue - cost AS DOUBLE) / CAST(revenue AS DOUBLE) END AS margin_pct
+FROM b
+"""
+
 REFERENCE_SQL = {
+    "dim_channel": DIM_CHANNEL,
+    "daily_revenue_by_channel": DAILY_REVENUE_BY_CHANNEL,
+    "product_margin": PRODUCT_MARGIN,
     "line_amount_mismatches": LINE_AMOUNT_MISMATCHES,
     "sale_total_mismatches": SALE_TOTAL_MISMATCHES,
     "price_above_catalog": PRICE_ABOVE_CATALOG,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.model import EXTRACT_SCHEMA, TABLE_ORDER, WAREHOUSE_SCHEMAS
@@ -14,6 +15,12 @@ from salesmart.plans import load
 T0 = dt.datetime(2024, 1, 2, 2, 7)
 
 
+@pytest.fixture(autouse=True)
+def caching():
+    with load.caching():
+        yield
+
+
 def line(file_row, day, sale_id, item_id, product_id, customer_id=7, email="a@x.test", gender="Female", qty=1, channel="web", campaign=None, arrived=T0):
     # Made-up customer and product rows for the test.
     v = {
