@@ -152,7 +152,8 @@ def labelled(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "
     slot = slot_of(F.xxhash64("_id"), bits)
     source = docs.select(F.col(id_col).alias("_id"), text_of(text_col).alias("_text"))
     source = by_filter(source, bit_table(marks.select(slot.alias("slot"))), slot)
-    return source.join(marks, "_id").select("_label", "_text")
+    # Merged at every size, so that disk use on a large table follows from that on a small one.
+    return source.join(marks.hint("merge"), "_id").select("_label", "_text")
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most_terms: int = 100_000, prior: float = 1000.0) -> Model:
