@@ -6,6 +6,8 @@ single pipelined stage that Spark fuses with the scan and the next operator.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,9 +64,18 @@ def coerce_dates(df: DataFrame, column: str = "sale_date") -> DataFrame:
     )
 
 
-def filter_by_day(df: DataFrame, day, column: str = "sale_date") -> DataFrame:
+def dated_between(df: DataFrame, first: _dt.date, last: _dt.date, column: str = "sale_date") -> DataFrame:
+    """Raw lines whose text date can lie in a span of days.
+
+    Every date that parses starts with its ISO day, so plain text bounds lose
+    none of them, and unlike the parsed date they reach the scan.
+    """
+    return df.filter((F.col(column) >= first.isoformat()) & (F.col(column) <= last.isoformat() + "~"))
+
+
+def filter_by_day(df: DataFrame, day: _dt.date, column: str = "sale_date") -> DataFrame:
     """Lines whose parsed date equals `day`; unparsable dates drop silently."""
-    return df.filter(parse_day(null_markers(F.col(column))) == F.lit(day))
+    return dated_between(df, day, day, column).filter(parse_day(null_markers(F.col(column))) == F.lit(day))
 
 
 def strip_non_ascii_columns(df: DataFrame, columns: list[str] = TEXT_COLUMNS) -> DataFrame:

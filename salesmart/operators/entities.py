@@ -7,10 +7,10 @@ are exact under any partitioning and combine map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.model import CUSTOMER_COLUMNS, FILE_ORDER, LINE_COLUMNS, PRODUCT_COLUMNS
+from salesmart.model import FILE_ORDER, LINE_COLUMNS
 
 
 def file_order() -> Column:
@@ -56,12 +56,20 @@ def latest_versions(vers: DataFrame, key: str, cols: list[str]) -> DataFrame:
     return out.select(key, *[F.col(f"_w.{c}").alias(c) for c in cols if c != key], F.col("_w._unit").alias("_unit"))
 
 
-def customer_versions(batch: DataFrame) -> DataFrame:
-    return versions(batch, CUSTOMER_COLUMNS)
+def periods(vers: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """The dates between which each version of a key held: cols, valid_from, valid_to and is_current.
 
-
-def product_versions(batch: DataFrame) -> DataFrame:
-    return versions(batch, PRODUCT_COLUMNS)
+    A day's version is the one whose first line comes last that day. Equal
+    versions on successive days form one period. The last period is open.
+    """
+    payload = [c for c in cols if c != key]
+    last = F.max(F.struct("_first", F.struct(*payload).alias("v"))).alias("_w")
+    days = vers.groupBy(key, "sale_date").agg(last).select(key, F.col("sale_date").alias("valid_from"), F.col("_w.v").alias("v"))
+    by_day = Window.partitionBy(key).orderBy("valid_from")
+    starts = days.withColumn("_before", F.lag("v").over(by_day)).where(~F.col("v").eqNullSafe(F.col("_before")))
+    ends = F.date_sub(F.lead("valid_from").over(by_day), 1)
+    out = starts.withColumn("valid_to", ends)
+    return out.select(key, *[F.col(f"v.{c}").alias(c) for c in payload], "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
 def first_lines(batch: DataFrame) -> DataFrame:

@@ -80,6 +80,50 @@ def product_margin(fact: DataFrame, products: DataFrame) -> DataFrame:
     return out.select("product_id", "product_name", "category", "units", "revenue", "cost", "margin", pct.alias("margin_pct"))
 
 
+def customer_retention(sales: DataFrame, fact: DataFrame) -> DataFrame:
+    """Returning customers and their net revenue in each month after the month of their first sale.
+
+    Sales and revenue are summed per customer and month before customers are
+    looked at one by one, so a customer with very many sales is a few rows.
+    """
+    month = F.trunc("sale_date", "month").alias("month")
+    visits = sales.select("customer_id", month, F.lit(0).cast("decimal(38,6)").alias("net"))
+    spent = fact.select("customer_id", month, F.col("net_amount").cast("decimal(38,6)").alias("net"))
+    months = visits.unionByName(spent).where("month is not null").groupBy("customer_id", "month").agg(F.sum("net").alias("net"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    cohorts = months.withColumn("cohort_month", first).groupBy("cohort_month", since.cast("int").alias("months_since"))
+    found = cohorts.agg(F.count(F.lit(1)).alias("n_customers"), F.sum("net").cast("decimal(38,6)").alias("revenue"))
+    # Everyone in a cohort has a sale in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_customers"))).over(Window.partitionBy("cohort_month"))
+    return found.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "n_customers", "cohort_size", (100 * F.col("n_customers") / F.col("cohort_size")).alias("retention_pct"), "revenue"
+    )
+
+
+def products_bought_together(sale_items: DataFrame) -> DataFrame:
+    """Pairs of products found in one sale: how many sales, as shares of either product's sales, and the lift over chance.
+
+    Lines are shuffled once, on their sale; both sides of the pairing and the
+    counts start from there.
+    """
+    held = sale_items.select("sale_id", "product_id").dropna().repartition("sale_id").distinct()
+    a, b = (held.select("sale_id", F.col("product_id").alias(f"product_{x}")) for x in "ab")
+    pairs = a.join(b, "sale_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_sales"))
+    sales = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    for x in "ab":
+        pairs = pairs.join(sales.select(F.col("product_id").alias(f"product_{x}"), F.col("n").alias(f"n_{x}")), f"product_{x}")
+    total = sale_items.agg(F.count_distinct("sale_id")).scalar()
+    return pairs.select(
+        "product_a",
+        "product_b",
+        "n_sales",
+        (F.col("n_sales") / F.col("n_a")).alias("share_a"),
+        (F.col("n_sales") / F.col("n_b")).alias("share_b"),
+        ((F.col("n_sales") * total) / (F.col("n_a") * F.col("n_b"))).alias("lift"),
+    )
+
+
 def revenue_by_campaign(raw: DataFrame) -> DataFrame:
     """Sum of the raw reported line totals per exact campaign label, largest first; NULL campaign left out."""
     total = parse_money(F.col("item_total"), T.DecimalType(14, 2))
@@ -94,20 +138,21 @@ def revenue_by_campaign(raw: DataFrame) -> DataFrame:
 def sales_distribution(fact: DataFrame, products: DataFrame, channels: DataFrame, customers: DataFrame) -> DataFrame:
     """Lines and net revenue by product category, by channel and by customer country, in one pass.
 
-    The three dimension attributes are joined once, then each fact row is
-    expanded into its three (dimension, value) pairs and aggregated together,
-    which Spark runs as a single Expand + partial aggregation.
+    The fact is summed per product, channel and customer id first, as grouping
+    sets. Only those sums meet the names, so a customer with very many lines is
+    a single row in the join.
     """
-    p = products.select("product_id", "category").dropDuplicates(["product_id"])
-    c = channels.select("channel_id", "channel_name").dropDuplicates(["channel_id"])
-    u = customers.select("customer_id", "country").dropDuplicates(["customer_id"])
-    j = fact.select("product_id", "channel_id", "customer_id", "net_amount").join(p, "product_id", "left").join(c, "channel_id", "left").join(u, "customer_id", "left")
-    pairs = F.array(
-        F.struct(F.lit("category").alias("dimension"), F.col("category").alias("value")),
-        F.struct(F.lit("channel").alias("dimension"), F.col("channel_name").alias("value")),
-        F.struct(F.lit("country").alias("dimension"), F.col("country").alias("value")),
+    ids = ["product_id", "channel_id", "customer_id"]
+    sums = fact.groupingSets([[i] for i in ids], *ids).agg(
+        F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("n_lines"), F.sum("net_amount").alias("revenue")
     )
-    e = j.select(F.explode(pairs).alias("d"), "net_amount").select("d.dimension", "d.value", "net_amount")
-    return e.groupBy("dimension", "value").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum("net_amount").cast(T.DecimalType(38, 6)).alias("revenue")
+    dimension = F.when(F.col("_set") == 0b011, "category").when(F.col("_set") == 0b101, "channel").otherwise("country")
+    sums = sums.select(dimension.alias("dimension"), F.coalesce(*ids).alias("id"), "n_lines", "revenue")
+    names = [(products, "product_id", "category", "category"), (channels, "channel_id", "channel_name", "channel"), (customers, "customer_id", "country", "country")]
+    values = [
+        df.dropDuplicates([i]).select(F.lit(name).alias("dimension"), F.col(i).alias("id"), F.col(value).alias("value")) for df, i, value, name in names
+    ]
+    named = sums.join(reduce(DataFrame.unionByName, values), ["dimension", "id"], "left")
+    return named.groupBy("dimension", "value").agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("revenue").cast(T.DecimalType(38, 6)).alias("revenue")
     )

@@ -20,9 +20,9 @@ from salesmart.functions.numbers import net_amount_or_full, parse_money
 from salesmart.functions.numbers import parse_percent as percent_value
 from salesmart.functions.stats import histogram, summary
 from salesmart.functions.text import normalize_age_range as age_label
-from salesmart.model import CUSTOMER_COLUMNS, MONEY_TYPES, PRODUCT_COLUMNS, TABLE_ORDER, TEXT_COLUMNS, WAREHOUSE_SCHEMAS
+from salesmart.model import CUSTOMER_COLUMNS, EXTRACT_SCHEMA, MONEY_TYPES, PRODUCT_COLUMNS, TABLE_ORDER, TEXT_COLUMNS, WAREHOUSE_SCHEMAS
 from salesmart.operators import audit, clean, constraints, profile, reports, star
-from salesmart.operators.entities import batch_lines, first_lines, latest_lines, latest_versions, versions
+from salesmart.operators.entities import batch_lines, first_lines, latest_lines, latest_versions, periods, versions
 from salesmart.operators.keys import assign_keys, attach_ids, first_seen_labels, lookup_existing, ranked_labels
 from salesmart.operators.upsert import delete_keys, upsert_ignore, upsert_replace
 from salesmart.plans import load
@@ -260,6 +260,19 @@ def product_versions(spark, location):
     return v.groupBy(*cols).agg(F.sum("_lines").alias("n_lines"), F.count(F.lit(1)).alias("n_days"))
 
 
+def product_history(spark, location):
+    """When each version of a product held, written as a table."""
+    history = periods(versions(_batch(spark, location), PRODUCT_COLUMNS), "product_id", PRODUCT_COLUMNS)
+    return _written(spark, history, "history", "product_history")
+
+
+def sale_versions(spark, location):
+    """Each distinct sale header with label ids; label text is counted up before ids are joined."""
+    ids = {"channels": assign_channel_keys(spark, location), "campaigns": assign_campaign_keys(spark, location)}
+    v = load.sale_versions_with_ids(versions(_batch(spark, location), load.SALE_LABEL_COLUMNS), ids)
+    return v.groupBy("sale_id", "sale_date", "customer_id", "channel_id", "campaign_id").agg(F.sum("_lines").alias("n_lines"))
+
+
 def extract_sale_items(spark, location):
     f = first_lines(_batch(spark, location))
     return f.select("sale_date", "item_id", "sale_id", "product_id", "quantity", "unit_price", "discount_percent")
@@ -328,7 +341,7 @@ def ingest_day(spark, location, day=DEFAULT_DAY, as_of: _dt.date | None = RULES_
 
 def _ingest_day(spark, location, d, as_of, out):
     stored = _stored(spark, location)
-    lines = load.day_lines(_clean(spark, location), d)
+    lines = load.range_lines(_raw(spark, location), d, d)
     before = _row_counts(stored)
     if lines.isEmpty():
         log.info("day %s: no rows, nothing to load", d)
@@ -372,7 +385,7 @@ def ingest_range(
     stored = _stored(spark, location)
     out = out or fresh_location(spark, "warehouse")
     with load.caching():
-        lines = load.cached(load.range_lines(_clean(spark, location), s, e))
+        lines = load.cached(load.range_lines(_raw(spark, location), s, e))
         merged, metrics = load.load_units(lines, stored, as_of)
         metrics = _written(spark, metrics.withColumnRenamed("_unit", "sale_date"), "load-report", "ingest_range")
         write_warehouse(merged, out)
@@ -399,6 +412,38 @@ def initial_load(spark, location):
     )
 
 
+def load_available(spark: SparkSession, raw: DataFrame, location: str, out: str | None = None) -> DataFrame:
+    """Merge an extract that lacks some columns into the stored tables, unvalidated.
+
+    A table with an absent column is skipped and stays as stored; the other
+    tables load. All six go to the folder `out`, as in ingest_day. The sale
+    date, the age range and both labels are needed by every load: without them
+    nothing is written and a ValueError names what is absent. Returns one row
+    per table.
+    """
+    given = {*raw.columns, "channel_id", "channel_name", "campaign_id", "campaign_name"}
+    if lost := [c for c in ("sale_date", "age_range", "channel", "channel_campaigns") if c not in given]:
+        raise ValueError(f"the extract lacks {', '.join(lost)}")
+    missing = {t: [c for c in WAREHOUSE_SCHEMAS[t].fieldNames() if c not in given] for t in TABLE_ORDER}
+    full = raw.select(*[(F.col(f.name) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name) for f in EXTRACT_SCHEMA])
+    stored = _stored(spark, location)
+    out = out or fresh_location(spark, "warehouse")
+    with load.caching():
+        batch = load.split_batch(batch_lines(clean.clean_extract(full), F.lit(0)))
+        sent = load.counts_per_unit(batch).first()
+        merged, _ = load.merged_tables(batch, stored)
+        write_warehouse({t: stored[t] if missing[t] else merged[t] for t in TABLE_ORDER}, out)
+    log.info("tables written to %s", out)
+    before, after = _row_counts(stored), _row_counts(read_warehouse(spark, out))
+    rows = []
+    for t in TABLE_ORDER:
+        if missing[t]:
+            log.warning("table %s skipped: the extract lacks %s", t, ", ".join(missing[t]))
+        n = 0 if missing[t] or not sent else int(sent[f"{t}_sent"])
+        rows.append((t, before[t], n, after[t], "skipped" if missing[t] else "loaded", ",".join(missing[t])))
+    return spark.createDataFrame(rows, load.METRIC_SCHEMA + ", missing_columns string")
+
+
 def cascade_delete_sales(spark, location, month_start=_dt.date(2022, 3, 1), month_end=_dt.date(2022, 3, 31)):
     """Delete the sales of a date span and their lines; write both tables; list removed rows."""
     stored = _stored(spark, location)
@@ -490,6 +535,16 @@ def product_margin(spark, location):
     return reports.product_margin(_fact(spark, location), read_table(spark, location, "wh_products"))
 
 
+def customer_retention(spark, location):
+    """Who comes back, and what they spend, in each month after their first sale."""
+    return reports.customer_retention(read_table(spark, location, "wh_sales"), _fact(spark, location))
+
+
+def products_bought_together(spark, location):
+    """Pairs of products sold together, and how much more often than chance."""
+    return reports.products_bought_together(read_table(spark, location, "wh_sale_items"))
+
+
 def daily_revenue_from_extract(spark, location, k: int = 10):
     f = first_lines(_batch(spark, location))
     f = f.withColumn("net_amount", net_amount_or_full(F.col("quantity"), F.col("unit_price"), F.col("discount_percent")))

@@ -39,8 +39,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.model import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, TABLE_ORDER, primary_key
+from salesmart.model import CUSTOMER_COLUMNS, LINE_COLUMNS, PRODUCT_COLUMNS, TABLE_ORDER, primary_key
 from salesmart.operators import constraints as C
+from salesmart.operators.clean import clean_extract, dated_between
 from salesmart.operators.entities import batch_lines, first_lines, latest_lines, latest_versions, line_order, versions
 from salesmart.operators.keys import assign_keys, attach_ids
 from salesmart.operators.upsert import upsert_replace
@@ -353,9 +354,9 @@ def load_units(lines: DataFrame, stored: dict[str, DataFrame], as_of=None, valid
     return merged, sequential_metrics(batch, stored, units, accepted)
 
 
-def day_lines(clean: DataFrame, day: _dt.date) -> DataFrame:
-    return batch_lines(clean.filter(F.col("sale_date") == F.lit(day)))
-
-
-def range_lines(clean: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
-    return batch_lines(clean.filter(F.col("sale_date").between(F.lit(start), F.lit(end))))
+def range_lines(raw: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Cleaned lines of a span of sale days, with only the columns that the tables store."""
+    clean = clean_extract(dated_between(raw, start, end))
+    lines = batch_lines(clean.filter(F.col("sale_date").between(F.lit(start), F.lit(end))))
+    stored = dict.fromkeys([*CUSTOMER_COLUMNS, *PRODUCT_COLUMNS, *SALE_LABEL_COLUMNS, *LINE_COLUMNS])
+    return lines.select(*stored, "_ord", "_unit")

@@ -387,7 +387,34 @@ SELECT *, revenue - cost AS margin,
 FROM b
 """
 
+CUSTOMER_RETENTION = f"""
+WITH f AS ({FACT_SALES}),
+firsts AS (SELECT customer_id, date_trunc('month', min(sale_date)) AS m0 FROM wh_sales GROUP BY customer_id),
+sizes AS (SELECT m0, count(*) AS cohort_size FROM firsts GROUP BY m0),
+v AS (SELECT s.sale_id, s.customer_id, m0, date_diff('month', m0, date_trunc('month', s.sale_date)) AS since
+      FROM wh_sales s JOIN firsts USING (customer_id)),
+r AS (SELECT sale_id, sum(net_amount) AS net FROM f GROUP BY sale_id)
+SELECT CAST(v.m0 AS DATE) AS cohort_month, CAST(since AS INTEGER) AS months_since,
+       count(DISTINCT customer_id) AS n_customers, any_value(cohort_size) AS cohort_size,
+       100.0 * count(DISTINCT customer_id) / any_value(cohort_size) AS retention_pct,
+       coalesce(sum(net), 0) AS revenue
+FROM v JOIN sizes ON sizes.m0 = v.m0 LEFT JOIN r ON r.sale_id = v.sale_id
+GROUP BY v.m0, since
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH h AS (SELECT DISTINCT sale_id, product_id FROM wh_sale_items),
+n AS (SELECT product_id, count(*) AS n FROM h GROUP BY product_id),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_sales
+      FROM h a JOIN h b ON a.sale_id = b.sale_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, n_sales, n_sales / x.n AS share_a, n_sales / y.n AS share_b,
+       n_sales * (SELECT count(DISTINCT sale_id) FROM h) / (x.n * y.n) AS lift
+FROM p JOIN n x ON x.product_id = product_a JOIN n y ON y.product_id = product_b
+"""
+
 REFERENCE_SQL = {
+    "customer_retention": CUSTOMER_RETENTION,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
     "dim_channel": DIM_CHANNEL,
     "daily_revenue_by_channel": DAILY_REVENUE_BY_CHANNEL,
     "product_margin": PRODUCT_MARGIN,
