@@ -22,8 +22,10 @@ from salesmart.functions.stats import histogram, summary
 from salesmart.functions.text import normalize_age_range as age_label
 from salesmart.model import CUSTOMER_COLUMNS, EXTRACT_SCHEMA, MONEY_TYPES, PRODUCT_COLUMNS, TABLE_ORDER, TEXT_COLUMNS, WAREHOUSE_SCHEMAS
 from salesmart.operators import audit, clean, constraints, profile, reports, star
+from salesmart.operators.changes import warehouse_changes
 from salesmart.operators.entities import batch_lines, first_lines, latest_lines, latest_versions, periods, versions
 from salesmart.operators.keys import assign_keys, attach_ids, first_seen_labels, lookup_existing, ranked_labels
+from salesmart.operators.quarantine import judge_line_ids, judge_lines, shared_line_ids
 from salesmart.operators.upsert import delete_keys, upsert_ignore, upsert_replace
 from salesmart.plans import load
 from salesmart.sources.tables import fresh_location, read_extract, read_table, read_warehouse, write_table, write_warehouse
@@ -61,9 +63,9 @@ def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
     return {r["t"]: int(r["n"]) for r in u.collect()}
 
 
-def _written(spark: SparkSession, df: DataFrame, purpose: str, name: str) -> DataFrame:
-    out = fresh_location(spark, purpose)
-    path = write_table(df, out, name)
+def _written(spark: SparkSession, df: DataFrame, purpose: str, name: str, out: str | None = None) -> DataFrame:
+    """Write a table to the folder `out`, or else to a fresh one, and read it back."""
+    path = write_table(df, out or fresh_location(spark, purpose), name)
     log.info("wrote %s", path)
     return spark.read.parquet(path)
 
@@ -444,6 +446,43 @@ def load_available(spark: SparkSession, raw: DataFrame, location: str, out: str
     return spark.createDataFrame(rows, load.METRIC_SCHEMA + ", missing_columns string")
 
 
+def load_with_quarantine(spark: SparkSession, location: str, as_of: _dt.date | None = RULES_AS_OF, out: str | None = None) -> DataFrame:
+    """Load the whole extract, setting aside only the lines that break a rule.
+
+    The lines set aside are written with the rules they break as table
+    `set_aside` in the folder `out`, next to the six merged tables, from which a
+    later load can start. Returns one row per line set aside and rule.
+    """
+    stored = _stored(spark, location)
+    raw = _raw(spark, location)
+    out = out or fresh_location(spark, "warehouse")
+    judged = judge_line_ids(judge_lines(raw, as_of), shared_line_ids(raw, stored["sale_items"]))
+    judged = _written(spark, judged, "judged", "lines")
+    set_aside = _written(spark, judged.where(F.size("broken") > 0), "quarantine", "set_aside", out)
+    with load.caching():
+        batch = load.split_batch(load.stored_columns(batch_lines(judged.where(F.size("broken") == 0), F.lit(0))))
+        sent = load.counts_per_unit(batch).first()
+        merged, _ = load.merged_tables(batch, stored)
+        write_warehouse(merged, out)
+    log.info(
+        "%s rows read, %s set aside; sent %s; tables written to %s",
+        judged.count(), set_aside.count(), {t: int(sent[f"{t}_sent"]) if sent else 0 for t in TABLE_ORDER}, out,
+    )
+    return set_aside.select("source_file", "file_row", F.explode("broken").alias("b")).select("source_file", "file_row", "b.*").distinct()
+
+
+def changes_between(spark: SparkSession, before: str, after: str) -> DataFrame:
+    """Every stored row that differs between the warehouses of two folders."""
+    return warehouse_changes(_stored(spark, before), _stored(spark, after))
+
+
+def changes_of_load(spark: SparkSession, location: str) -> DataFrame:
+    """What loading the extract with load_with_quarantine adds, changes or removes in the stored tables."""
+    out = fresh_location(spark, "warehouse")
+    load_with_quarantine(spark, location, out=out)
+    return changes_between(spark, location, out)
+
+
 def cascade_delete_sales(spark, location, month_start=_dt.date(2022, 3, 1), month_end=_dt.date(2022, 3, 31)):
     """Delete the sales of a date span and their lines; write both tables; list removed rows."""
     stored = _stored(spark, location)

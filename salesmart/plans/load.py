@@ -357,6 +357,10 @@ def load_units(lines: DataFrame, stored: dict[str, DataFrame], as_of=None, valid
 def range_lines(raw: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
     """Cleaned lines of a span of sale days, with only the columns that the tables store."""
     clean = clean_extract(dated_between(raw, start, end))
-    lines = batch_lines(clean.filter(F.col("sale_date").between(F.lit(start), F.lit(end))))
+    return stored_columns(batch_lines(clean.filter(F.col("sale_date").between(F.lit(start), F.lit(end)))))
+
+
+def stored_columns(lines: DataFrame) -> DataFrame:
+    """Batch lines with only the columns that the tables store, and their place in load order."""
     stored = dict.fromkeys([*CUSTOMER_COLUMNS, *PRODUCT_COLUMNS, *SALE_LABEL_COLUMNS, *LINE_COLUMNS])
     return lines.select(*stored, "_ord", "_unit")

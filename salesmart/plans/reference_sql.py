@@ -412,7 +412,74 @@ SELECT product_a, product_b, n_sales, n_sales / x.n AS share_a, n_sales / y.n AS
 FROM p JOIN n x ON x.product_id = product_a JOIN n y ON y.product_id = product_b
 """
 
+
+def _ascii(c: str) -> str:
+    return f"regexp_replace({_nn(c)}, '[^\\x00-\\x7F]', '', 'g')"
+
+
+def _rule(table: str, rule: str, broken: str) -> str:
+    return f"SELECT source_file, file_row, '{table}' AS table_name, '{rule}' AS rule FROM l WHERE {broken}"
+
+
+_LINES = f"""
+WITH t AS (
+  SELECT source_file, file_row, item_id, sale_id, product_id, customer_id, quantity,
+         {_day('sale_date')} AS sale_date, {_day('signup_date')} AS signup_date,
+         {', '.join(f'{_ascii(c)} AS {c}' for c in ['channel', 'channel_campaigns', 'product_name', 'category', 'brand', 'color', 'size', 'gender', 'country', 'first_name', 'last_name', 'email'])},
+         regexp_replace({_ascii('age_range')}, '^\\s+|\\s+$', '', 'g') AS age,
+         {', '.join(f'{_nn(c)} AS {c}_text, {_money(c)} AS {c}' for c in ['catalog_price', 'cost_price', 'unit_price'])},
+         {_nn('discount_percent')} AS discount_percent_text,
+         TRY_CAST(replace({_nn('discount_percent')}, '%', '') AS DECIMAL(5,2)) AS discount_percent
+  FROM sales_extract),
+l AS (SELECT *, CASE WHEN substr(age, 1, 2) IN ('56', '65', '66') THEN '56+' ELSE age END AS age_range FROM t),
+held AS (SELECT item_id, sale_id, product_id FROM sales_extract UNION SELECT item_id, sale_id, product_id FROM wh_sale_items)
+"""
+
+LOAD_WITH_QUARANTINE = _LINES + "SELECT DISTINCT * FROM (" + "\nUNION ALL ".join(
+    [_rule("customers", f"not_null:{c}", f"{c} IS NULL") for c in ["customer_id", "gender", "age_range", "country", "signup_date"]]
+    + [_rule("products", f"not_null:{c}", f"{c} IS NULL") for c in ["product_id", "product_name", "category", "brand", "color", "size"]]
+    + [_rule("products", f"not_null:{c}", f"{c}_text IS NULL") for c in ["catalog_price", "cost_price"]]
+    + [_rule("sales", f"not_null:{c}", f"{c} IS NULL") for c in ["sale_id", "sale_date", "customer_id"]]
+    + [_rule("sales", "not_null:channel_id", "channel IS NULL")]
+    + [_rule("sale_items", f"not_null:{c}", f"{c} IS NULL") for c in ["item_id", "sale_id", "product_id", "quantity"]]
+    + [_rule("sale_items", "not_null:unit_price", "unit_price_text IS NULL")]
+    + [_rule("products", f"numeric:{c}", f"{c}_text IS NOT NULL AND {c} IS NULL") for c in ["catalog_price", "cost_price"]]
+    + [_rule("sale_items", f"numeric:{c}", f"{c}_text IS NOT NULL AND {c} IS NULL") for c in ["unit_price", "discount_percent"]]
+    + [
+        _rule("customers", "domain:gender", "gender NOT IN ('Male', 'Female', 'Other')"),
+        _rule("customers", "domain:age_range", "age_range NOT IN ('16-25', '26-35', '36-45', '46-55', '56+')"),
+        _rule("customers", "not_future:signup_date", "signup_date > DATE '2026-01-01'"),
+        _rule("sales", "not_future:sale_date", "sale_date > DATE '2026-01-01'"),
+        _rule("products", "range:catalog_price", "catalog_price <= 0"),
+        _rule("products", "range:cost_price", "cost_price < 0"),
+        _rule("sale_items", "range:quantity", "quantity <= 0"),
+        _rule("sale_items", "range:unit_price", "unit_price <= 0"),
+        _rule("sale_items", "range:discount_percent", "discount_percent NOT BETWEEN 0 AND 100"),
+        _rule("sale_items", "net_amount", "quantity * unit_price * (100 - discount_percent) < 0"),
+        _rule("sale_items", "primary_key", "item_id IN (SELECT item_id FROM held GROUP BY item_id HAVING count(*) > 1)"),
+    ]
+    + [
+        _rule(table, f"length:{name}", f"length(rtrim({column}, ' ')) > {most}")
+        for table, name, column, most in [
+            ("customers", "email", "email", 255),
+            ("customers", "first_name", "first_name", 50),
+            ("customers", "last_name", "last_name", 50),
+            ("customers", "gender", "gender", 10),
+            ("customers", "age_range", "age_range", 20),
+            ("customers", "country", "country", 50),
+            ("products", "product_name", "product_name", 255),
+            ("products", "category", "category", 100),
+            ("products", "brand", "brand", 100),
+            ("products", "color", "color", 50),
+            ("products", "size", "size", 20),
+            ("channels", "channel_name", "channel", 100),
+            ("campaigns", "campaign_name", "channel_campaigns", 100),
+        ]
+    ]
+) + ") x"
+
 REFERENCE_SQL = {
+    "load_with_quarantine": LOAD_WITH_QUARANTINE,
     "customer_retention": CUSTOMER_RETENTION,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
     "dim_channel": DIM_CHANNEL,
