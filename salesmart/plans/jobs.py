@@ -25,7 +25,7 @@ from salesmart.operators import audit, clean, constraints, profile, reports, sta
 from salesmart.operators.changes import warehouse_changes
 from salesmart.operators.entities import batch_lines, first_lines, latest_lines, latest_versions, periods, versions
 from salesmart.operators.keys import assign_keys, attach_ids, first_seen_labels, lookup_existing, ranked_labels
-from salesmart.operators.quarantine import judge_line_ids, judge_lines, shared_line_ids
+from salesmart.operators.quarantine import judge_line_ids, judge_lines
 from salesmart.operators.upsert import delete_keys, upsert_ignore, upsert_replace
 from salesmart.plans import load
 from salesmart.sources.tables import fresh_location, read_extract, read_table, read_warehouse, write_table, write_warehouse
@@ -456,7 +456,7 @@ def load_with_quarantine(spark: SparkSession, location: str, as_of: _dt.date | N
     stored = _stored(spark, location)
     raw = _raw(spark, location)
     out = out or fresh_location(spark, "warehouse")
-    judged = judge_line_ids(judge_lines(raw, as_of), shared_line_ids(raw, stored["sale_items"]))
+    judged = judge_line_ids(judge_lines(raw, as_of), constraints.shared_line_ids(raw, stored["sale_items"]))
     judged = _written(spark, judged, "judged", "lines")
     set_aside = _written(spark, judged.where(F.size("broken") > 0), "quarantine", "set_aside", out)
     with load.caching():

@@ -22,8 +22,9 @@ Row rules do not depend on the tables, so they decide acceptance in one
 pass. The only key rule that can fail on rows built this way is a line id
 (item_id) held by another line in the merged table; it depends on which
 earlier units were accepted, so it is resolved by rejecting the earliest
-offending unit and re-checking, which ends after at most as many rounds as
-there are units rejected this way (normally zero).
+offending unit and re-checking only the lines whose id several order lines
+hold, which ends after at most as many rounds as there are units rejected this
+way (normally zero).
 """
 
 from __future__ import annotations
@@ -159,21 +160,23 @@ def merged_tables(
     return merged, written
 
 
-def sent_rows(batch: Batch, stored: dict[str, DataFrame], dims: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+def sent_rows(batch: Batch, dims: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Entity rows the batch sends, in table shape, for the row rules.
 
-    Labels carry the id they have or would get; sales carry those ids.
+    Labels carry the id they have or would get; sales carry those ids. Without
+    the assigned labels every id is 0, which tells as well whether there is one.
     """
-    dims = dims or assigned_labels(batch, stored)
-    sent = {}
+    sent = {"customers": batch.customers, "products": batch.products, "sale_items": batch.items}
+    if dims is None:
+        for t, (_, id_col, name_col) in LABELS.items():
+            sent[t] = batch.labels[t].select("_unit", F.lit(0).alias(id_col), F.col("label").alias(name_col))
+        ids = {id_col: F.when(F.col(label).isNotNull(), 0) for label, id_col, _ in LABELS.values()}
+        sent["sales"] = batch.sales.withColumns(ids)
+        return sent
     for t, (_, id_col, name_col) in LABELS.items():
-        labels = batch.labels[t].select("_unit", "label").distinct()
-        ids = dims[t].filter(F.col(name_col).isNotNull()).groupBy(F.col(name_col).alias("label")).agg(F.min(id_col).alias(id_col))
-        sent[t] = labels.join(ids, "label", "left").select("_unit", id_col, F.col("label").alias(name_col))
-    sent["customers"] = batch.customers
-    sent["products"] = batch.products
+        labels = batch.labels[t].select("_unit", F.col("label").alias(name_col)).distinct()
+        sent[t] = attach_ids(labels, dims[t], name_col, id_col, name_col)
     sent["sales"] = sale_versions_with_ids(batch.sales, dims)
-    sent["sale_items"] = batch.items
     return sent
 
 
@@ -183,29 +186,27 @@ def row_rule_violations(sent: dict[str, DataFrame], as_of) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def key_rule_violations(merged: dict[str, DataFrame], written: dict[str, DataFrame]) -> DataFrame:
+def key_rule_violations(stored: dict[str, DataFrame], written: dict[str, DataFrame]) -> DataFrame:
     """Primary-key, unique and foreign-key violations of the written rows in the merged tables.
 
-    Each check first narrows the merged table to rows sharing a key with a
-    written row (a semi join), so a daily load never regroups the whole
-    warehouse.
+    The merged tables are never built for this. A merge leaves one row for each
+    written value of the column it matches on, and new labels get new ids and
+    names. So ids and unique columns can only clash where a table merges on
+    something else than its id: order lines merge on sale and product. They
+    are compared with the stored lines that have the same item_id and stay.
     """
     frames = []
     for t in TABLE_ORDER:
-        pk = primary_key(t)
-        keys = written[t].select(pk).filter(F.col(pk).isNotNull()).distinct()
-        touched = merged[t].join(keys, pk, "left_semi")
-        frames.append(C.primary_key_violations(touched, t).select("table_name", "rule", "row_key"))
-        nulls = written[t].filter(F.col(pk).isNull()).select(F.lit(t).alias("table_name"), F.lit("primary_key").alias("rule"), F.lit(None).cast("long").alias("row_key"))
-        frames.append(nulls)
-    for t, keys in C.UNIQUE:
-        pk = primary_key(t)
-        wk = written[t].select(F.col(pk).cast("long").alias("row_key")).distinct()
-        touched = merged[t].join(written[t].select(*keys).dropna().distinct(), keys, "left_semi")
-        frames.append(C.unique_violations(touched, t, keys).join(wk, "row_key", "left_semi"))
+        pk = F.col(primary_key(t))
+        frames.append(written[t].where(pk.isNull()).select(F.lit(t).alias("table_name"), F.lit("primary_key").alias("rule"), pk.cast("long").alias("row_key")))
+    lines = written["sale_items"]
+    staying = stored["sale_items"].join(lines.select("item_id"), "item_id", "left_semi").join(lines.select(*PAIR), PAIR, "left_anti")
+    frames.append(C.primary_key_violations(staying.unionByName(lines.select(*staying.columns)), "sale_items"))
     for child, col, parent in C.FOREIGN_KEYS:
-        frames.append(C.foreign_key_violations(written[child], child, col, merged[parent], parent))
-    return reduce(lambda a, b: a.unionByName(b.select("table_name", "rule", "row_key")), frames)
+        pk = primary_key(parent)
+        ids = stored[parent].select(pk).unionByName(written[parent].select(pk))
+        frames.append(C.foreign_key_violations(written[child], child, col, ids, parent))
+    return reduce(lambda a, b: a.unionByName(b), [f.select("table_name", "rule", "row_key") for f in frames])
 
 
 def validate(batch: Batch, stored: dict[str, DataFrame], as_of=None, merge=None) -> DataFrame:
@@ -215,9 +216,8 @@ def validate(batch: Batch, stored: dict[str, DataFrame], as_of=None, merge=None)
     batch, to share it with a following write.
     """
     merged, written = merge or merged_tables(batch, stored)
-    dims = {t: merged[t] for t in LABELS}
-    rows = row_rule_violations(sent_rows(batch, stored, dims), as_of).drop("_unit")
-    return rows.unionByName(key_rule_violations(merged, written)).distinct()
+    rows = row_rule_violations(sent_rows(batch, {t: merged[t] for t in LABELS}), as_of).drop("_unit")
+    return rows.unionByName(key_rule_violations(stored, written)).distinct()
 
 
 def counts_per_unit(batch: Batch) -> DataFrame:
@@ -237,51 +237,52 @@ def counts_per_unit(batch: Batch) -> DataFrame:
     return out.fillna(0)
 
 
-def _line_id_conflicts(batch: Batch, stored_items: DataFrame, accepted: DataFrame) -> DataFrame:
+def _contested_lines(batch: Batch, stored_items: DataFrame, units: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(written, stored) lines of each pair that ever holds a line id which another pair holds too.
+
+    Written lines: per unit, the latest first line of each pair. All other
+    lines can never clash, whichever units are accepted.
+    """
+    latest = F.max(F.struct("sale_date", "item_id")).alias("_w")
+    written = batch.items.join(units, "_unit", "left_semi").groupBy("_unit", *PAIR).agg(latest).select("_unit", *PAIR, "_w.item_id")
+    held = written.select(*PAIR, "item_id").unionByName(stored_items.select(*PAIR, "item_id"))
+    pairs = cached(held.join(C.shared_line_ids(held), "item_id", "left_semi").select(*PAIR).distinct())
+    return cached(written.join(pairs, PAIR, "left_semi")), cached(stored_items.select(*PAIR, "item_id").join(pairs, PAIR, "left_semi"))
+
+
+def _line_id_conflicts(written: DataFrame, stored_items: DataFrame) -> DataFrame:
     """Units whose written line ids are held by another line of the merged table at that point.
 
-    Written lines: per unit, the latest first line of each pair. A conflict
-    is a stored line of another pair not yet replaced by an accepted unit,
-    or the current version (as of the unit) of another pair written by an
-    accepted unit, holding the same item_id.
+    That other line is a stored one not yet replaced, or the version that an
+    earlier unit, or the same one, wrote last.
     """
-    per_unit = batch.items.join(accepted, "_unit", "left_semi")
-    per_unit = per_unit.groupBy("_unit", *PAIR).agg(F.max(F.struct("sale_date", "item_id")).alias("_w")).select("_unit", *PAIR, F.col("_w.item_id").alias("item_id"))
-    first_write = per_unit.groupBy(*PAIR).agg(F.min("_unit").alias("_fw"))
-    nxt = per_unit.withColumn("_next", F.lead("_unit").over(Window.partitionBy(*PAIR).orderBy("_unit")))
-    a = per_unit.select(F.col("_unit").alias("u"), F.col("sale_id").alias("s"), F.col("product_id").alias("p"), "item_id")
-    st = stored_items.select(F.col("item_id"), F.col("sale_id").alias("s2"), F.col("product_id").alias("p2"))
-    st = st.join(first_write.withColumnRenamed("sale_id", "s2").withColumnRenamed("product_id", "p2"), ["s2", "p2"], "left")
-    c1 = a.join(st, "item_id").filter(((F.col("s") != F.col("s2")) | (F.col("p") != F.col("p2"))) & (F.col("_fw").isNull() | (F.col("_fw") > F.col("u"))))
-    b = nxt.select(F.col("_unit").alias("u2"), F.col("sale_id").alias("s2"), F.col("product_id").alias("p2"), "item_id", "_next")
-    c2 = a.join(b, "item_id").filter(
-        ((F.col("s") != F.col("s2")) | (F.col("p") != F.col("p2"))) & (F.col("u2") <= F.col("u")) & (F.col("_next").isNull() | (F.col("_next") > F.col("u")))
-    )
-    return c1.select("u").unionByName(c2.select("u")).distinct().withColumnRenamed("u", "_unit")
+    by_unit = Window.partitionBy(*PAIR).orderBy("_unit")
+    versions = written.withColumn("_next", F.lead("_unit").over(by_unit)).withColumnRenamed("_unit", "_from")
+    replaced = written.groupBy(*PAIR).agg(F.min("_unit").alias("_next"))
+    kept = stored_items.join(replaced, PAIR, "left").withColumn("_from", F.lit(None))
+    others = versions.unionByName(kept).select("item_id", F.struct(*PAIR).alias("_other"), "_from", "_next")
+    there = (F.col("_from").isNull() | (F.col("_from") <= F.col("_unit"))) & (F.col("_next").isNull() | (F.col("_next") > F.col("_unit")))
+    return written.join(others, "item_id").where((F.struct(*PAIR) != F.col("_other")) & there).select("_unit")
 
 
 def resolve_acceptance(batch: Batch, stored: dict[str, DataFrame], as_of) -> tuple[DataFrame, DataFrame]:
     """(units, accepted units) for a sequence of units.
 
-    Row rules decide in one pass; line-id conflicts are then settled
-    earliest unit first.
+    Row rules decide in one pass; line-id conflicts are then settled earliest
+    unit first, among the few lines that can have one.
     """
     units = batch.lines.select("_unit").distinct()
-    dims = {k: cached(v) for k, v in assigned_labels(batch, stored).items()}
-    bad_rows = row_rule_violations(sent_rows(batch, stored, dims), as_of).select("_unit").distinct()
-    accepted = units.join(bad_rows, "_unit", "left_anti")
-    rejected_by_keys: list = []
-    while True:
-        acc = accepted
-        if rejected_by_keys:
-            gone = acc.sparkSession.createDataFrame([(u,) for u in rejected_by_keys], units.schema)
-            acc = acc.join(gone, "_unit", "left_anti")
-        acc = acc.checkpoint() if rejected_by_keys else acc
-        first_bad = _line_id_conflicts(batch, stored["sale_items"], acc).agg(F.min("_unit").alias("u")).collect()[0]["u"]
-        if first_bad is None:
-            return units, acc
-        log.warning("unit %s rejected: a written line id is already held by another line", first_bad)
-        rejected_by_keys.append(first_bad)
+    bad_rows = row_rule_violations(sent_rows(batch), as_of).select("_unit").distinct()
+    accepted = cached(units.join(bad_rows, "_unit", "left_anti"))
+    written, held = _contested_lines(batch, stored["sale_items"], accepted)
+    rejected: list = []
+    live = written
+    while (first := _line_id_conflicts(live, held).agg(F.min("_unit").alias("u")).first()["u"]) is not None:
+        log.warning("unit %s rejected: a written line id is already held by another line", first)
+        rejected.append((first,))
+        gone = units.sparkSession.createDataFrame(rejected, units.schema)
+        live = written.join(gone, "_unit", "left_anti")
+    return units, accepted.join(gone, "_unit", "left_anti") if rejected else accepted
 
 
 def sequential_metrics(batch: Batch, stored: dict[str, DataFrame], units: DataFrame, accepted: DataFrame) -> DataFrame:

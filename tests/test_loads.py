@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +108,27 @@ def test_repartitioning_changes_no_result(spark):
     merged, _ = load.load_units(lines, empty(spark), dt.date(2026, 1, 1))
     for t in TABLE_ORDER:
         assert rows(merged[t]) == rows(base[t]), t
+
+
+def test_line_ids_held_by_other_lines_reject_a_day(spark):
+    """Against a plain loop over days, for made-up lines whose ids clash often."""
+    rng = random.Random(5)
+    days = [f"2024-01-{d:02d}" for d in range(1, 13)]
+    raw = [line(i, day, rng.randint(1, 4), rng.randint(1, 30), rng.randint(100, 102)) for day in days for i in range(1, rng.randint(2, 4))]
+    table, rejected = {(9, 900): 3, (1, 100): 4}, set()
+    for day in days:
+        first = {}
+        for r in (r for r in raw if r[4] == day):
+            values = dict(zip(EXTRACT_SCHEMA.fieldNames(), r))
+            first.setdefault((values["sale_id"], values["product_id"]), values["item_id"])
+        after = table | first
+        if any(v == item and k != pair for pair, item in first.items() for k, v in after.items()):
+            rejected.add(dt.date.fromisoformat(day))
+        else:
+            table = after
+    stored = empty(spark)
+    stored["sale_items"] = spark.createDataFrame([(3, 9, 900, 1, None, None), (4, 1, 100, 1, None, None)], WAREHOUSE_SCHEMAS["sale_items"])
+    tables, metrics = run(spark, raw, stored)
+    assert 1 < len(rejected) < len(days) - 1
+    assert {r["_unit"] for r in metrics.where("status = 'rejected'").collect()} == rejected
+    assert {(r["sale_id"], r["product_id"]): r["item_id"] for r in tables["sale_items"].collect()} == table
