@@ -156,13 +156,15 @@ def labelled(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "
     return source.join(marks.hint("merge"), "_id").select("_label", "_text")
 
 
-def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most_terms: int = 100_000, prior: float = 1000.0) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", prior: float = 1000.0) -> Model:
     """Learn from every labelled document; labels other than 0 and 1 are skipped.
 
-    The model keeps at most `most_terms` terms, those whose log-odds are
-    furthest from zero in standard errors, so it can be sent to every task.
-    `prior` is the weight of the Dirichlet prior in words. Without labels of
-    both kinds all texts get the same low score.
+    A term counts if a likelihood ratio, taken half a document nearer to what
+    chance gives, sets its share among toxic documents apart by three standard
+    errors; that also holds for terms that clean documents never have. The model
+    keeps every such term that can change a word's score. `prior` is the weight
+    of the Dirichlet prior in words. Without labels of both kinds all texts get
+    the same low score.
     """
     train = stored(labelled(docs, labels, label_col), "labelled-texts")
     counts = train.mapInArrow(_count_terms, "term string, clean long, toxic long")
@@ -171,11 +173,19 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most_terms
     if not total[0] or not total[1]:
         return Model({})
     share = (F.col("clean") + F.col("toxic")) * (prior / sum(total))
-    toxic, clean = F.col("toxic") + share, F.col("clean") + share
+    seen = F.col("clean") + F.col("toxic")
+    chance = seen * (total[1] / sum(total))
+    gap = F.col("toxic") - chance
+    found = chance + F.signum(gap) * F.greatest(F.abs(gap) - 0.5, F.lit(0.0))
+    toxic, clean = found + share, seen - found + share
     odds = F.log(toxic / (total[1] + prior - toxic)) - F.log(clean / (total[0] + prior - clean))
-    certain = odds / F.sqrt(1 / toxic + 1 / clean)
+    ratio = found * F.log(found / chance) + (seen - found) * F.log((seen - found) / (seen - chance))
+    certain = F.signum(gap) * F.sqrt(2 * F.greatest(ratio, F.lit(0.0)))
     kept = counts.select("term", odds.alias("odds"), certain.alias("certain")).where("abs(certain) >= 3")
-    kept = kept.orderBy(F.desc(F.abs("certain")), "term").limit(most_terms).collect()
+    # A weak term matters only where it outweighs a strong one of the same word, which then begins alike.
+    family = F.substring("term", 1, min(STEMS)).alias("family")
+    strong = kept.where(F.col("odds") >= STRONG).select(family).distinct()
+    kept = kept.withColumn("family", family).join(strong, "family", "left_semi").collect()
     model = Model({r["term"]: (min(r["odds"], 8.0), r["certain"]) for r in kept})
 
     # The tail of clean documents' segments above the median: exponential excess and count per word.

@@ -55,3 +55,13 @@ def test_without_labels_nothing_is_toxic(spark):
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score(docs, model).first().score < 0.5
     assert toxicity.score(docs.limit(0), model).count() == 0
+
+
+def test_words_that_only_toxic_texts_have_are_learned(spark):
+    # The insults are made up for this test.
+    rude = ["grubnok", "wemzil", "tarvosh"]
+    texts = [f"quiet words about number{i % 50} and more of them" + f" {rude[i % 3]}" * (i < 30) for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = toxicity.fit(docs, docs.selectExpr("doc_id", "int(doc_id < 30) as toxic"), prior=10.0)
+    assert all(model.word_score(w) >= toxicity.STRONG for w in rude)
+    assert model.word_score("quiet") < 0 and model.word_score("number7") < 0
