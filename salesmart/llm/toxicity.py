@@ -66,15 +66,16 @@ class Model:
     def passages(self, text: str) -> tuple[int, list[tuple[int, int, float]]]:
         """Number of words, and (first word, word after the last, total score) of every maximal segment.
 
-        A word counts once: repeating it is no further evidence.
+        Repeating a word nearby is no further evidence: it regains only what the
+        words since its last use have taken off, up to its full score.
         """
         words = WORD.findall(text.lower())
-        first = dict.fromkeys(words)
-        scores = np.full(len(words), REST)
-        for i, w in enumerate(words):
-            if w in first:
-                del first[w]
-                scores[i] = self.word_score(w)
+        strong = {w: s for w in set(words) if (s := self.word_score(w)) > 0}
+        scores, last = np.full(len(words), REST), {}
+        for i, w in enumerate(words) if strong else ():
+            if w in strong:
+                scores[i] = min(strong[w], -REST * (i - last[w] - 1)) if w in last else strong[w]
+                last[w] = i
         return len(words), segments(scores)
 
     def evidence(self, words: int, totals: Iterable[float]) -> float:

@@ -65,3 +65,14 @@ def test_words_that_only_toxic_texts_have_are_learned(spark):
     model = toxicity.fit(docs, docs.selectExpr("doc_id", "int(doc_id < 30) as toxic"), prior=10.0)
     assert all(model.word_score(w) >= toxicity.STRONG for w in rude)
     assert model.word_score("quiet") < 0 and model.word_score("number7") < 0
+
+
+def test_insults_count_again_in_a_later_passage():
+    # The insults are made up for this test.
+    rude = ["grubnok", "wemzil", "tarvosh"]
+    model = toxicity.Model({w: (4.0, 5.0) for w in rude})
+    gap = ["calm"] * 300
+    words = [w for r in rude for w in (r, *gap)] + rude
+    found = model.passages(" ".join(words))[1]
+    assert found[-1][:2] == (len(words) - 3, len(words)) and found[-1][2] > 11
+    assert max(s for _, _, s in model.passages("grubnok " * 50 + "calm grubnok " * 50)[1]) <= 4.0 + 1e-9
