@@ -112,6 +112,31 @@ def _best(table: pa.Table, k: int) -> pa.Table:
     return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
 
+def _chunked(placed: DataFrame) -> DataFrame:
+    """Cut the vectors and the queries of full buckets into chunks; each `part` of one meets each part `asked` of the other."""
+    # There are 2 * size buckets a table however many vectors.
+    sizes = {(r["bucket"], r["home"]): r["count"] for r in placed.groupBy("bucket", "home").count().collect()}
+
+    def parts(home: bool) -> Column:
+        counts = [x for (b, h), n in sizes.items() if h == home for x in (F.lit(b), F.lit(-(-n // CHUNK)))]
+        return F.coalesce(F.create_map(*counts or [F.lit(0).cast("long"), F.lit(1)])[F.col("bucket")], F.lit(1))
+
+    def dealt(home: bool) -> Column:
+        own = F.array(F.pmod(F.xxhash64("id"), parts(home)).cast("int"))
+        return F.explode(F.when(F.col("home") == home, own).otherwise(F.sequence(F.lit(0), parts(home) - 1)))
+
+    return placed.withColumn("part", dealt(True)).withColumn("asked", dealt(False))
+
+
+def _ranked(placed: DataFrame, k: int) -> DataFrame:
+    """The k best vectors that each query meets in any bucket."""
+    groups = _chunked(placed).groupBy("bucket", "part", "asked")
+    found = groups.applyInArrow(lambda part: _best(part, k), "query_id long, vec_id long, score double")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order))
+    return found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def nearest(
     vectors: DataFrame, asks: Column, k: int = 20, recall: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding", seed: int = 11
 ) -> DataFrame:
@@ -143,14 +168,4 @@ def nearest(
         longest, probes = -1.0, 1
     schema = "id long, vector array<double>, asks boolean, home boolean, bucket long"
     placed = rows.mapInArrow(partial(_buckets, longest=longest, probes=probes, seed=seed), schema)
-
-    # There are 2 * size buckets a table however many vectors; full ones are cut, and queries visit every part.
-    sizes = {r["bucket"]: r["count"] for r in placed.where("home").groupBy("bucket").count().collect()}
-    parts = F.create_map(*[x for b, n in sizes.items() for x in (F.lit(b), F.lit(-(-n // CHUNK)))] or [F.lit(0).cast("long"), F.lit(1)])
-    parts = F.coalesce(parts[F.col("bucket")], F.lit(1))
-    own = F.array(F.pmod(F.xxhash64("id"), parts).cast("int"))
-    placed = placed.withColumn("part", F.explode(F.when(F.col("home"), own).otherwise(F.sequence(F.lit(0), parts - 1))))
-    found = placed.groupBy("bucket", "part").applyInArrow(lambda part: _best(part, k), "query_id long, vec_id long, score double")
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(ranked))
-    return found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return _ranked(placed, k)

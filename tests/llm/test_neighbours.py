@@ -36,3 +36,12 @@ def test_neighbours_match_brute_force(spark, scaled, monkeypatch):
     assert np.mean(hits) >= 0.9
     assert all(abs(s - rows[q] @ rows[i]) < 1e-9 for q, f in found.items() for i, s in f.values())
     assert neighbours.nearest(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_queries_of_a_full_bucket_are_cut_too(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CHUNK", 50)
+    placed = spark.range(1000).selectExpr("id", "array(1D) as vector", "id >= 500 as asks", "id < 500 as home", "7L as bucket")
+    chunked = neighbours._chunked(placed)
+    assert max(r["count"] for r in chunked.groupBy("bucket", "part", "asked").count().collect()) < 200
+    pairs = chunked.where("home").alias("a").join(chunked.where("not home").alias("b"), ["bucket", "part", "asked"])
+    assert pairs.count() == pairs.select("a.id", "b.id").distinct().count() == 500 * 500
