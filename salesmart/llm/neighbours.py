@@ -147,8 +147,8 @@ def nearest(
     vectors so that it finds `recall` of the sample's true neighbours, which lie
     further away than those among all rows. Every vector is indexed. Null, zero
     and non-finite vectors and those with a null id take no part, nor do vectors
-    of another length than most. Rows repeated with one id count once. Fewer
-    than k candidates give fewer rows.
+    of another length than most. Rows repeated with one id count once. Only
+    a table of fewer than k other vectors gives fewer rows.
     """
     vector = F.col(vector_col).cast("array<double>")
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
@@ -168,4 +168,15 @@ def nearest(
         longest, probes = -1.0, 1
     schema = "id long, vector array<double>, asks boolean, home boolean, bucket long"
     placed = rows.mapInArrow(partial(_buckets, longest=longest, probes=probes, seed=seed), schema)
-    return _ranked(placed, k)
+    found = stored(_ranked(placed, k), "neighbours")
+
+    # Queries whose buckets held too few vectors are compared with all.
+    held = found.groupBy(F.col("query_id").alias("id")).count()
+    few = rows.where("asks").join(held, "id", "left").where(F.coalesce("count", F.lit(0)) < min(k, count - 1))
+    few = stored(few.select("id", "vector"), "short-of-neighbours")
+    if few.isEmpty():
+        return found
+    every = rows.select("id", "vector", F.lit(False).alias("asks"), F.lit(True).alias("home"), F.lit(0).cast("long").alias("bucket"))
+    again = few.select("id", "vector", F.lit(True).alias("asks"), F.lit(False).alias("home"), F.lit(0).cast("long").alias("bucket"))
+    again = _ranked(every.union(again), k)
+    return found.join(few.select(F.col("id").alias("query_id")), "query_id", "left_anti").union(again)

@@ -45,3 +45,11 @@ def test_queries_of_a_full_bucket_are_cut_too(spark, monkeypatch):
     assert max(r["count"] for r in chunked.groupBy("bucket", "part", "asked").count().collect()) < 200
     pairs = chunked.where("home").alias("a").join(chunked.where("not home").alias("b"), ["bucket", "part", "asked"])
     assert pairs.count() == pairs.select("a.id", "b.id").distinct().count() == 500 * 500
+
+
+def test_small_tables_give_all_their_vectors(spark):
+    x = np.random.default_rng(5).normal(size=(30, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    for n in (1, 12, 30):
+        found = neighbours.nearest(table.where(F.col("vec_id") < n), F.lit(True), k=20).collect()
+        assert len({(r.query_id, r.vec_id) for r in found}) == len(found) == n * min(20, n - 1)
