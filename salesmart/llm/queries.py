@@ -13,6 +13,7 @@ from salesmart.llm import (
     mixing,
     neighbours,
     packing,
+    periodic_runs,
     quality,
     simhash,
     substring_dedup,
@@ -97,3 +98,21 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit(docs, read_table(spark, folder, "labels").where(~out))
     scores = quality.score(docs, model)
     return scores.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def periodic_stretches(docs: DataFrame) -> DataFrame:
+    """For each document the number and longest of its periodic runs, with digests of all runs and of the collapsed text."""
+    found = periodic_runs.periodic_runs(docs, least=6)
+    ranked = F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("back"), (-r.period).alias("brief")))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    found = found.withColumn("longest", F.array_max(ranked)).withColumn("period", -F.col("longest.brief"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.back")).alias("start"),
+        "longest.length",
+        "period",
+        F.expr("1000 * longest.length div period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", listed), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
