@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +19,10 @@ from salesmart.llm import (
     simhash,
     substring_dedup,
     toxicity,
+    vector_codes,
     warc,
 )
+from salesmart.llm.common import stored
 from salesmart.sources.tables import read_table
 
 
@@ -55,6 +58,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of 8 hex pairs for all vectors, what they lose by vector and label, and a digest of the codebooks."""
+    table = read_table(spark, folder, "embeddings", ["vec_id", "label", "embedding"])
+    codes, books = vector_codes.compress(table, parts=8, entries=16, rounds=6)
+    codes = stored(codes, "vector-codes")
+    # Read from a table, the sums are a side of their own, so Spark can split the rows of a very frequent label.
+    sums = stored(codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return codes.join(sums, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by equal text, and which of each group stays."""
     return exact_dedup.equal_texts(read_table(spark, folder, "documents"))
