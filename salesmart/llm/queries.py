@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from salesmart.llm import (
     exact_dedup,
     line_dedup,
+    minhash,
     mixing,
     neighbours,
     packing,
@@ -53,6 +54,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, radius=2)
 
 
+def similar_set_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by sets of two-word shingles that share at least four fifths of their union."""
+    return minhash.near_duplicates(read_table(spark, folder, "documents"), shingle=2, similar=80)
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors by inner product for every twentieth vector."""
     return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
