@@ -25,7 +25,10 @@ from salesmart.llm.links import components
 SIZE = 256
 BANDS = 32
 ROWS = 4
-CHUNK = 4096
+#: Bands with more sets than this are compared as crowds, in chunks of so many sets or shingles at most.
+CROWD = 64
+CHUNK = 1024
+CHUNK_SHINGLES = 2_000_000
 TOGETHER = 200_000
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -129,18 +132,20 @@ def furthest(similar: float) -> int:
     return bits
 
 
-def confirmed(source: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int, similar: int) -> DataFrame:
-    """Those of the pairs (a, b) of set numbers whose full sets are similar, read again from the texts."""
-    pairs = stored(pairs, "similar-sketches")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = stored(sets.select("node", "set", "least").join(wanted, "node"), "compared-sets")
+def full_sets(source: DataFrame, sets: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
+    """(node, hashes) of the wanted set numbers, read again from the texts; only rows that may hold one are shuffled."""
+    wanted = stored(sets.select("node", "set", "least").join(wanted.distinct(), "node"), "compared-sets")
     slot = slot_of(F.xxhash64("_id"), filter_bits(wanted.count()))
     table = bit_table(wanted.select(F.col("least").alias("_id")).select(slot.alias("slot")))
     texts = by_filter(source, table, slot).mapInArrow(partial(_sets, shingle=shingle), "_id long, set binary, hashes array<long>")
     texts = texts.join(wanted, "set").where(F.col("_id").eqNullSafe(F.col("least")))
-    texts = stored(texts.dropDuplicates(["node"]).select("node", "hashes"), "full-sets")
-    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("hashes").alias("x")), "a")
-    both = both.join(texts.select(F.col("node").alias("b"), F.col("hashes").alias("y")), "b")
+    return stored(texts.dropDuplicates(["node"]).select("node", "hashes"), "full-sets")
+
+
+def confirmed(pairs: DataFrame, full: DataFrame, similar: int) -> DataFrame:
+    """Those of the pairs (a, b) of set numbers whose full sets are similar."""
+    both = pairs.join(full.select(F.col("node").alias("a"), F.col("hashes").alias("x")), "a")
+    both = both.join(full.select(F.col("node").alias("b"), F.col("hashes").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(100 * shared >= similar * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
@@ -168,25 +173,85 @@ def star_pairs(members: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     return best.select(F.col("node").alias("a"), F.col("leader.node").alias("b"))
 
 
-def other_pairs(members: DataFrame, sets: DataFrame, linked: DataFrame, similar: int) -> DataFrame:
-    """All pairs of sets that share a band, may be similar and are not yet linked through others.
+def unlinked(members: DataFrame, linked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sets that share a band with one of another component: (band, node, component) of small bands, (top, node, component) of crowds.
 
-    Of each band, the sets outside its largest component are compared with all.
-    Both sides are cut into chunks, so that no task gets a crowded band whole.
+    Crowded bands mostly come from the copies of one text and then share a
+    largest component, `top`; they are taken together, as one crowd.
     """
     named = members.join(linked, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
     counts = named.groupBy("band", "component").count().groupBy("band")
     counts = counts.agg(F.sum("count").alias("all"), F.max(F.struct("count", "component")).alias("top")).where("all > top.count")
-    chunks = [F.ceil(n / CHUNK).cast("int").alias(c) for c, n in (("parts", F.col("all")), ("turns", F.col("all") - F.col("top.count")))]
-    counts = stored(counts.select("band", F.col("top.component").alias("top"), *chunks), "mixed-bands")
-    rows = named.join(counts, "band").join(sets.select("node", "n_shingles", "bits"), "node")
-    rows = stored(rows, "unlinked-sets")
-    own, every = (lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")), (lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)))
-    entry = F.struct("node", "component", "n_shingles", "bits")
-    home = rows.select("band", own("parts").alias("part"), every("turns").alias("turn"), entry.alias("a"))
-    asks = rows.where("component <> top").select("band", every("parts").alias("part"), own("turns").alias("turn"), entry.alias("b"))
-    pairs = home.join(asks, ["band", "part", "turn"]).where((F.col("a.component") != F.col("b.component")) & alike(similar))
-    return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+    rows = stored(named.join(stored(counts, "mixed-bands"), "band"), "unlinked-sets")
+    crowds = rows.where(F.col("all") > CROWD).select("top.component", "node", F.col("component").alias("own")).distinct()
+    crowds = stored(crowds.toDF("top", "node", "component"), "crowds")
+    return rows.where(F.col("all") <= CROWD).select("band", "node", "component"), crowds
+
+
+def small_band_pairs(rows: DataFrame, crowds: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
+    """Pairs of sets of different components that share a small band and may be similar, but for those that meet in a crowd."""
+    seen = crowds.groupBy("node").agg(F.collect_set("top").alias("crowds"))
+    rows = rows.join(sets.select("node", "n_shingles", "bits"), "node").join(seen, "node", "left")
+    entry = F.struct("node", "component", "n_shingles", "bits", F.coalesce("crowds", F.array().cast("array<long>")).alias("crowds"))
+    rows = stored(rows.select("band", entry.alias("a")), "small-bands")
+    apart = F.expr("a.node < b.node and a.component <> b.component and not arrays_overlap(a.crowds, b.crowds)")
+    pairs = rows.join(rows.withColumnRenamed("a", "b"), "band").where(apart & alike(similar))
+    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
+def joining_links(table: pa.Table, similar: int) -> pa.Table:
+    """Links that join the components of a crowd's chunks as all pairs of similar sets would, found without listing the pairs."""
+    asks = table.column("asks").to_numpy()
+    node = table.column("node").to_numpy()
+    _, label = np.unique(table.column("component").to_numpy(), return_inverse=True)
+    hashes = [np.asarray(h) for h in table.column("hashes").to_pandas()]
+    sizes = np.array([len(h) for h in hashes])
+    asking, links = np.flatnonzero(asks), []
+    known, numbers = np.unique(np.concatenate([hashes[i] for i in asking] or [np.zeros(0, np.int64)]), return_inverse=True)
+    numbers = np.split(numbers, np.cumsum(sizes[asking])[:-1])
+    for i in np.flatnonzero(~asks) if len(known) else []:
+        fits = 100 * np.minimum(sizes[i], sizes[asking]) >= similar * np.maximum(sizes[i], sizes[asking])
+        others = np.flatnonzero(fits & (label[asking] != label[i]))
+        if not len(others):
+            continue
+        place = np.minimum(np.searchsorted(known, hashes[i]), len(known) - 1)
+        held = np.zeros(len(known), np.int64)
+        held[place[known[place] == hashes[i]]] = 1
+        starts = np.cumsum([0, *sizes[asking[others[:-1]]]])
+        shared = np.add.reduceat(held[np.concatenate([numbers[j] for j in others])], starts)
+        near = asking[others[100 * shared >= similar * (sizes[i] + sizes[asking[others]] - shared)]]
+        for j in near:
+            if label[j] != label[i]:
+                links.append((node[i], node[j]))
+                label[label == label[j]] = label[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def crowd_links(crowds: DataFrame, full: DataFrame, similar: int) -> DataFrame:
+    """Links within crowds: sets outside a crowd's largest component meet all others, a chunk of one with a chunk of the other."""
+    rows = stored(crowds.join(full, "node"), "crowd-sets")
+    outside = F.col("component") != F.col("top")
+
+    def chunks(which: Column) -> Column:
+        size = F.size("hashes")
+        most = F.greatest(F.count_if(which) / CHUNK, F.sum(F.when(which, size).otherwise(0)) / CHUNK_SHINGLES)
+        return F.greatest(F.ceil(most), F.lit(1)).cast("int")
+
+    counts = stored(rows.groupBy("top").agg(chunks(F.lit(True)).alias("parts"), chunks(outside).alias("turns")), "crowd-chunks")
+    rows = rows.join(counts, "top")
+
+    def own(n: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    columns = ["top", "part", "turn", "node", "component", "hashes", "asks"]
+    home = rows.withColumn("part", own("parts")).withColumn("turn", every("turns")).withColumn("asks", F.lit(False))
+    asks = rows.where(outside).withColumn("turn", own("turns")).withColumn("part", every("parts")).withColumn("asks", F.lit(True))
+    groups = home.select(columns).union(asks.select(columns)).groupBy("top", "part", "turn")
+    return groups.applyInArrow(lambda table: joining_links(table, similar), "a long, b long")
 
 
 def near_duplicates(
@@ -212,9 +277,14 @@ def near_duplicates(
     bands = sets.select("node", F.explode("bands").alias("band"))
     crowds = stored(bands.groupBy("band").count().where("count > 1"), "crowded-bands")
     members = stored(bands.join(crowds, "band"), "shared-bands")
-    links = stored(confirmed(source, sets, star_pairs(members, sets, similar), shingle, similar), "star-links")
-    linked = components(links, "a", "b")
-    more = confirmed(source, sets, other_pairs(members, sets, linked, similar), shingle, similar)
+    pairs = stored(star_pairs(members, sets, similar), "star-pairs")
+    full = full_sets(source, sets, pairs.select(F.explode(F.array("a", "b")).alias("node")), shingle)
+    links = stored(confirmed(pairs, full, similar), "star-links")
+
+    rows, crowds = unlinked(members, components(links, "a", "b"))
+    pairs = stored(small_band_pairs(rows, crowds, sets, similar), "other-pairs")
+    full = full_sets(source, sets, pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowds.select("node")), shingle)
+    more = confirmed(pairs, full, similar).union(crowd_links(crowds, full, similar))
     linked = components(links.union(more), "a", "b")
 
     named = sets.select("set", "least", "node").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))

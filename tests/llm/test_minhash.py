@@ -35,8 +35,10 @@ def brute(rows, k, similar):
     return sorted(((rows[i][0], len(sets[i]), least[group[i]], rows[i][0] == least[group[i]]) for i in range(len(rows))), key=str)
 
 
-@pytest.mark.parametrize("k, similar", [(2, 80), (5, 80), (3, 60)])
-def test_groups_match_brute_force(spark, k, similar):
+@pytest.mark.parametrize("k, similar, crowd", [(2, 80, 64), (5, 80, 64), (2, 80, 3), (3, 60, 3)])
+def test_groups_match_brute_force(spark, k, similar, crowd, monkeypatch):
+    monkeypatch.setattr(minhash, "CROWD", crowd)
+    monkeypatch.setattr(minhash, "CHUNK", 4 * crowd)
     rng = random.Random(k)
     words = [f"W{i}" for i in range(60)]
     rows = [(1000, None), (1001, ""), (1002, " \t\n"), (1003, "One"), (1004, "one"), (1005, "É é"), (None, "one"), (None, None), (None, "left alone here")]
