@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +24,13 @@ from salesmart.functions.text import normalize_age_range as age_label
 from salesmart.model import CUSTOMER_COLUMNS, EXTRACT_SCHEMA, MONEY_TYPES, PRODUCT_COLUMNS, TABLE_ORDER, TEXT_COLUMNS, WAREHOUSE_SCHEMAS
 from salesmart.operators import audit, clean, constraints, profile, reports, star
 from salesmart.operators.changes import warehouse_changes
+from salesmart.operators.daily_figures import current_figures, daily_figures, refreshed_figures
 from salesmart.operators.entities import batch_lines, first_lines, latest_lines, latest_versions, periods, versions
 from salesmart.operators.keys import assign_keys, attach_ids, first_seen_labels, lookup_existing, ranked_labels
 from salesmart.operators.quarantine import judge_line_ids, judge_lines
 from salesmart.operators.upsert import delete_keys, upsert_ignore, upsert_replace
 from salesmart.plans import load
+from salesmart.sources.split_tables import changed_parts, create_split_warehouse, merge_into_parts, part_list, read_split_warehouse
 from salesmart.sources.tables import fresh_location, read_extract, read_table, read_warehouse, write_table, write_warehouse
 
 log = logging.getLogger(__name__)
@@ -341,42 +344,109 @@ def ingest_day(spark, location, day=DEFAULT_DAY, as_of: _dt.date | None = RULES_
         return _ingest_day(spark, location, d, as_of, out or fresh_location(spark, "warehouse"))
 
 
-def _ingest_day(spark, location, d, as_of, out):
-    stored = _stored(spark, location)
-    lines = load.range_lines(_raw(spark, location), d, d)
-    before = _row_counts(stored)
+def _judged_day(stored, lines, d, as_of):
+    """What the lines of a day send, the merge that loads them, and whether it may: (rows sent by table, merge, status)."""
     if lines.isEmpty():
         log.info("day %s: no rows, nothing to load", d)
-        rows = [(t, before[t], 0, before[t], "empty") for t in TABLE_ORDER]
-        return spark.createDataFrame(rows, load.METRIC_SCHEMA)
+        return dict.fromkeys(TABLE_ORDER, 0), None, "empty"
     batch = load.split_batch(load.cached(lines))
-    sent = load.counts_per_unit(batch).collect()[0]
-    log.info("day %s: %s rows read; sent %s", d, sent["rows_read"], {t: sent[f"{t}_sent"] for t in TABLE_ORDER})
+    counts = load.counts_per_unit(batch).collect()[0]
+    sent = {t: int(counts[f"{t}_sent"]) for t in TABLE_ORDER}
+    log.info("day %s: %s rows read; sent %s", d, counts["rows_read"], sent)
     merge = load.merged_tables(batch, stored)
-    violations = load.validate(batch, stored, as_of, merge)
-    report = violations.groupBy("table_name", "rule").count().collect()
+    report = load.validate(batch, stored, as_of, merge).groupBy("table_name", "rule").count().collect()
     if report:
         log.warning("day %s rejected: %s", d, sorted((r["table_name"], r["rule"], r["count"]) for r in report))
-        rows = [(t, before[t], int(sent[f"{t}_sent"]), before[t], "rejected") for t in TABLE_ORDER]
-        return spark.createDataFrame(rows, load.METRIC_SCHEMA)
-    merged, _ = merge
-    write_warehouse(merged, out)
-    log.info("day %s: tables written to %s", d, out)
-    after = read_warehouse(spark, out)
-    frames = [
-        after[t].agg(F.count(F.lit(1)).alias("rows_after")).select(
-            F.lit(t).alias("table_name"),
-            F.lit(before[t]).cast("long").alias("rows_before"),
-            F.lit(int(sent[f"{t}_sent"])).cast("long").alias("rows_sent"),
-            F.col("rows_after").cast("long"),
-            F.lit("loaded").alias("status"),
-        )
-        for t in TABLE_ORDER
-    ]
-    res = frames[0]
-    for f in frames[1:]:
-        res = res.unionByName(f)
-    return res
+        return sent, None, "rejected"
+    return sent, merge, "loaded"
+
+
+def _ingest_day(spark, location, d, as_of, out):
+    stored = _stored(spark, location)
+    before = _row_counts(stored)
+    sent, merge, status = _judged_day(stored, load.range_lines(_raw(spark, location), d, d), d, as_of)
+    after = before
+    if merge:
+        write_warehouse(merge[0], out)
+        log.info("day %s: tables written to %s", d, out)
+        after = _row_counts(read_warehouse(spark, out))
+    return spark.createDataFrame([(t, before[t], sent[t], after[t], status) for t in TABLE_ORDER], load.METRIC_SCHEMA)
+
+
+def ingest_day_in_parts(spark: SparkSession, raw: DataFrame, warehouse: str, day, as_of: _dt.date | None = RULES_AS_OF) -> DataFrame:
+    """ingest_day for a warehouse in parts: only the parts that the day's rows belong to are written.
+
+    `warehouse` is a folder made by create_split_warehouse. A loaded day becomes
+    its next version, and the daily figures stored with it (see
+    store_daily_figures) follow; an empty or rejected day changes nothing. Row
+    counts come from the list of parts. Returns one row per table with the parts
+    it has and how many of them were written.
+    """
+    d = check_day(day)
+    listed = part_list(spark, warehouse)
+    base = listed[0]["version"]
+    with load.caching():
+        stored = read_split_warehouse(spark, warehouse, base)
+        sent, merge, status = _judged_day(stored, load.range_lines(raw, d, d), d, as_of)
+        version = merge_into_parts(spark, warehouse, merge[1], base) if merge else base
+    now = part_list(spark, warehouse, version)
+    if version != base:
+        log.info("day %s: version %s of %s", d, version, warehouse)
+        refresh_stored_figures(spark, warehouse, base, version)
+    known = {e["folder"] for e in listed}
+
+    def row(t: str) -> tuple:
+        old, new = ([e for e in entries if e["table_name"] == t] for entries in (listed, now))
+        written = sum(e["folder"] not in known for e in new)
+        return t, sum(e["n_rows"] for e in old), sent[t], sum(e["n_rows"] for e in new), status, len(new), written
+
+    return spark.createDataFrame([row(t) for t in TABLE_ORDER], load.METRIC_SCHEMA + ", n_parts int, n_written int")
+
+
+def _figures_name(version: int) -> str:
+    return f"daily_figures_{version:08d}"
+
+
+def store_daily_figures(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Count the daily figures of a warehouse in parts once; later loads keep them current."""
+    version = part_list(spark, warehouse)[0]["version"]
+    tables = read_split_warehouse(spark, warehouse, version)
+    return _written(spark, daily_figures(tables["sale_items"], tables["sales"]), "figures", _figures_name(version), warehouse)
+
+
+def refresh_stored_figures(spark: SparkSession, warehouse: str, before: int, after: int) -> DataFrame | None:
+    """Bring stored daily figures from one version to another, reading only the parts that differ; None if there are none."""
+    try:
+        figures = read_table(spark, warehouse, _figures_name(before))
+    except AnalysisException:
+        log.info("no daily figures stored for version %s", before)
+        return None
+    states = changed_parts(spark, warehouse, before, after, ["sales", "sale_items"])
+    return _written(spark, current_figures(refreshed_figures(figures, *states)), "figures", _figures_name(after), warehouse)
+
+
+def load_day_in_parts(spark, location, day=DEFAULT_DAY, parts: int = 64):
+    """Split the stored tables into parts and load one day of the extract into them."""
+    warehouse = fresh_location(spark, "parts")
+    create_split_warehouse(_stored(spark, location), warehouse, parts)
+    store_daily_figures(spark, warehouse)
+    return ingest_day_in_parts(spark, _raw(spark, location), warehouse, day)
+
+
+def refresh_daily_revenue(spark, location, out: str | None = None):
+    """Daily figures before and after a load of the whole extract that sets bad lines aside.
+
+    The figures of the stored tables are counted and written once; the load's
+    changes are then applied to them. The new figures are written next to the
+    loaded tables as `daily_revenue`, for the next load to start from.
+    """
+    out = out or fresh_location(spark, "warehouse")
+    before = _stored(spark, location)
+    figures = _written(spark, daily_figures(before["sale_items"], before["sales"]), "figures", "daily_revenue")
+    load_with_quarantine(spark, location, out=out)
+    days = _written(spark, refreshed_figures(figures, before, _stored(spark, out)), "figures", "changed_days")
+    write_table(current_figures(days), out, "daily_revenue")
+    return days
 
 
 def ingest_range(
