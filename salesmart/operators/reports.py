@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.functions.numbers import parse_money
+from salesmart.functions.numbers import net_amount_or_full, parse_money
 
 
 def table_counts(tables: dict[str, DataFrame], names=("sales", "customers", "products")) -> DataFrame:
@@ -156,3 +156,29 @@ def sales_distribution(fact: DataFrame, products: DataFrame, channels: DataFrame
     return named.groupBy("dimension", "value").agg(
         F.sum("n_lines").alias("n_lines"), F.sum("revenue").cast(T.DecimalType(38, 6)).alias("revenue")
     )
+
+
+def campaign_acquisition(sales: DataFrame, sale_items: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Customers that each campaign won with their first sale, and what they spent then and later.
+
+    The first sale is the earliest, among equals the one with the smallest id.
+    Lines are summed by sale, and sales by customer, before anything is joined
+    or compared, so a customer with very many sales is no special case.
+    """
+    lines = sale_items.select("sale_id", net_amount_or_full(F.col("quantity"), F.col("unit_price"), F.col("discount_percent")).alias("net"))
+    paid = lines.groupBy("sale_id").agg(F.sum("net").cast("decimal(38,6)").alias("paid"))
+    zero = F.lit(0).cast("decimal(38,6)")
+    visits = sales.join(paid, "sale_id", "left").select("customer_id", "sale_date", "sale_id", "campaign_id", F.coalesce("paid", zero).alias("paid"))
+    customers = visits.groupBy("customer_id").agg(
+        F.min_by(F.struct("campaign_id", "paid"), F.struct("sale_date", "sale_id")).alias("first"),
+        F.count(F.lit(1)).alias("n_sales"),
+        F.sum("paid").alias("paid"),
+    )
+    won = customers.groupBy(F.col("first.campaign_id").alias("campaign_id")).agg(
+        F.count("customer_id").alias("n_customers"),
+        F.count_if(F.col("n_sales") > 1).alias("n_returning"),
+        F.sum("first.paid").cast("decimal(38,6)").alias("first_revenue"),
+        F.sum(F.col("paid") - F.col("first.paid")).cast("decimal(38,6)").alias("later_revenue"),
+    )
+    names = campaigns.select("campaign_id", "campaign_name")
+    return won.join(names, "campaign_id", "left").select("campaign_id", "campaign_name", "n_customers", "n_returning", "first_revenue", "later_revenue")

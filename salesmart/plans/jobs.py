@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import zlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from salesmart.operators.keys import assign_keys, attach_ids, first_seen_labels,
 from salesmart.operators.quarantine import judge_line_ids, judge_lines
 from salesmart.operators.upsert import delete_keys, upsert_ignore, upsert_replace
 from salesmart.plans import load
+from salesmart.sources import catalog
 from salesmart.sources.split_tables import changed_parts, create_split_warehouse, merge_into_parts, part_list, read_split_warehouse
 from salesmart.sources.tables import fresh_location, read_extract, read_table, read_warehouse, write_table, write_warehouse
 
@@ -426,11 +428,16 @@ def refresh_stored_figures(spark: SparkSession, warehouse: str, before: int, aft
 
 
 def load_day_in_parts(spark, location, day=DEFAULT_DAY, parts: int = 64):
-    """Split the stored tables into parts and load one day of the extract into them."""
-    warehouse = fresh_location(spark, "parts")
-    create_split_warehouse(_stored(spark, location), warehouse, parts)
+    """Split the stored tables into parts and load the sound lines of one sale day into them."""
+    warehouse, d = fresh_location(spark, "parts"), check_day(day)
+    stored = _stored(spark, location)
+    create_split_warehouse(stored, warehouse, parts)
     store_daily_figures(spark, warehouse)
-    return ingest_day_in_parts(spark, _raw(spark, location), warehouse, day)
+    raw = clean.dated_between(_raw(spark, location), d, d)
+    judged = judge_line_ids(judge_lines(raw, RULES_AS_OF), constraints.shared_line_ids(raw, stored["sale_items"]))
+    bad = judged.where(F.size("broken") > 0).select("source_file", "file_row")
+    sound = _written(spark, raw.join(bad, ["source_file", "file_row"], "left_anti"), "judged", "sound_lines")
+    return ingest_day_in_parts(spark, sound, warehouse, d)
 
 
 def refresh_daily_revenue(spark, location, out: str | None = None):
@@ -618,6 +625,17 @@ def build_star_schema(spark, location):
     return res
 
 
+def create_warehouse(spark, location, database: str | None = None):
+    """Put the stored tables and the star schema into the catalog and describe what it holds.
+
+    Without a name, each folder gets a database of its own.
+    """
+    database = database or f"sales_{zlib.crc32(location.encode()):08x}"
+    known = spark.catalog.databaseExists(database)
+    names = catalog.create_warehouse(spark, database, _stored(spark, location), None if known else fresh_location(spark, database))
+    return catalog.described(spark, database, names)
+
+
 def table_counts(spark, location):
     return reports.table_counts(_stored(spark, location))
 
@@ -649,6 +667,11 @@ def customer_retention(spark, location):
     return reports.customer_retention(read_table(spark, location, "wh_sales"), _fact(spark, location))
 
 
+def campaign_acquisition(spark, location):
+    tables = (read_table(spark, location, t) for t in ("wh_sales", "wh_sale_items", "wh_campaigns"))
+    return reports.campaign_acquisition(*tables)
+
+
 def products_bought_together(spark, location):
     """Pairs of products sold together, and how much more often than chance."""
     return reports.products_bought_together(read_table(spark, location, "wh_sale_items"))

@@ -478,7 +478,24 @@ LOAD_WITH_QUARANTINE = _LINES + "SELECT DISTINCT * FROM (" + "\nUNION ALL ".join
     ]
 ) + ") x"
 
+CAMPAIGN_ACQUISITION = """
+WITH paid AS (
+  SELECT sale_id, sum(CAST(quantity * unit_price * (1 - coalesce(discount_percent, 0) / 100.0) AS DECIMAL(38,6))) AS paid
+  FROM wh_sale_items GROUP BY sale_id
+), visits AS (
+  SELECT s.*, coalesce(p.paid, 0) AS paid, row_number() OVER w AS nth, count(*) OVER (PARTITION BY customer_id) AS n
+  FROM wh_sales s LEFT JOIN paid p USING (sale_id) WINDOW w AS (PARTITION BY customer_id ORDER BY sale_date, sale_id)
+), won AS (
+  SELECT v.*, f.campaign_id AS won_by FROM visits v JOIN visits f ON v.customer_id = f.customer_id AND f.nth = 1
+)
+SELECT won_by AS campaign_id, c.campaign_name, count(DISTINCT customer_id) AS n_customers,
+       count(DISTINCT CASE WHEN n > 1 THEN customer_id END) AS n_returning,
+       coalesce(sum(CASE WHEN nth = 1 THEN paid END), 0) AS first_revenue, coalesce(sum(CASE WHEN nth > 1 THEN paid END), 0) AS later_revenue
+FROM won LEFT JOIN wh_campaigns c ON c.campaign_id = won_by GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
+    "campaign_acquisition": CAMPAIGN_ACQUISITION,
     "load_with_quarantine": LOAD_WITH_QUARANTINE,
     "customer_retention": CUSTOMER_RETENTION,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
