@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from salesmart.llm.common import bit_table, by_filter, filter_bits, slot_of, stored, text_of
 
 
-
 def blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\v\f")) == ""
 
@@ -91,14 +90,14 @@ def letter_sketch(line: str) -> int:
     return int(np.packbits(odd.astype(np.uint8)).view(">u4")[0]) - (1 << 31)
 
 
-def _keyed(batches: Iterator[pa.RecordBatch], edits: int, keys: Callable) -> Iterator[pa.RecordBatch]:
+def _keyed(batches: Iterator[pa.RecordBatch], edits: int, shortest: int, keys: Callable) -> Iterator[pa.RecordBatch]:
     names = ["key", "doc", "pos", "sketch", "shorter"]
     types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
     for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
         rows = []
         for doc, text, stay in zip(*(batch.column(c).to_pylist() for c in ("_id", "_text", "stay")), strict=True):
             lines = text.split("\n")
-            for pos in stay:
+            for pos in (p for p in stay if len(lines[p]) >= shortest):
                 sketch = letter_sketch(lines[pos])
                 rows += [(k, doc, pos, sketch, s) for k, s in keys(lines[pos], edits)]
         columns = list(zip(*rows, strict=True)) or [[]] * 5
@@ -120,10 +119,13 @@ def _joined(docs: DataFrame, more: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, edits: int = 1, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()
+    docs: DataFrame, edits: int = 1, shortest: int = 20, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()
 ) -> DataFrame:
     """Drop every line that equals an earlier line or is within `edits` single-character edits of one.
 
+    Lines of fewer than `shortest` characters go only if they are equal: in short
+    lines a single character makes another word.
+
     Earlier means a smaller id, or the same id and a place further up; of each
     set of equal lines the first stays unless a near one comes before it. Blank
     lines always stay. Returns one row per input row: the id, n_lines,
@@ -146,7 +148,7 @@ def remove_repeated_lines(
     # Each line is looked up under its own segments by lines as long or longer.
     own, longer = (
         kept.select("_id", "_text", "stay").mapInArrow(
-            partial(_keyed, edits=edits, keys=keys), "key long, doc long, pos int, sketch int, shorter int"
+            partial(_keyed, edits=edits, shortest=shortest, keys=keys), "key long, doc long, pos int, sketch int, shorter int"
         )
         for keys in (own_keys, lookup_keys)
     )

@@ -34,11 +34,11 @@ def test_banded_distance_and_segments_miss_nothing():
                 assert ((ld.letter_sketch(a) ^ ld.letter_sketch(b)) & 0xFFFFFFFF).bit_count() <= 2 * limit
 
 
-def brute(docs, edits):
+def brute(docs, edits, shortest):
     lines = [(i, p, x) for i, t in sorted(docs) for p, x in enumerate((t or "").split("\n"))]
     seen, out = [], {i: [] for i, _ in docs}
     for i, _, x in lines:
-        if not x.strip() or not any(distance(x, y) <= edits for y in seen):
+        if not x.strip() or not any(x == y or (min(len(x), len(y)) >= shortest and distance(x, y) <= edits) for y in seen):
             out[i].append(x)
         if x.strip():
             seen.append(x)
@@ -51,7 +51,12 @@ def test_removed_lines_match_brute_force(spark):
     docs = [(i, "\n".join(edited(rng, rng.choice(base), rng.randrange(3)) for _ in range(5))) for i in range(40)]
     docs += [(100, None), (101, ""), (102, "\n \n"), (103, docs[3][1])]
     table = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, near string").repartition(5)
-    for edits in (1, 2):
-        got = {r.doc_id: r.text for r in ld.remove_repeated_lines(table, edits).collect()}
-        assert got == brute(docs, edits)
+    for edits, shortest in ((1, 0), (2, 0), (2, 12)):
+        got = {r.doc_id: r.text for r in ld.remove_repeated_lines(table, edits, shortest).collect()}
+        assert got == brute(docs, edits, shortest)
     assert ld.remove_repeated_lines(table.limit(0)).count() == 0
+
+
+def test_short_lines_of_different_words_stay(spark):
+    docs = spark.createDataFrame([(1, "And.\nFor./"), (2, "Und.\nAnd.")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in ld.remove_repeated_lines(docs).collect()} == {1: "And.\nFor./", 2: "Und."}
