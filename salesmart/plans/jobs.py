@@ -22,7 +22,7 @@ from salesmart.functions.numbers import net_amount_or_full, parse_money
 from salesmart.functions.numbers import parse_percent as percent_value
 from salesmart.functions.stats import histogram, summary
 from salesmart.functions.text import normalize_age_range as age_label
-from salesmart.model import CUSTOMER_COLUMNS, EXTRACT_SCHEMA, MONEY_TYPES, PRODUCT_COLUMNS, TABLE_ORDER, TEXT_COLUMNS, WAREHOUSE_SCHEMAS
+from salesmart.model import CUSTOMER_COLUMNS, EXTRACT_SCHEMA, MONEY_TYPES, PRODUCT_COLUMNS, STORED_PREFIX, TABLE_ORDER, TEXT_COLUMNS, WAREHOUSE_SCHEMAS
 from salesmart.operators import audit, clean, constraints, profile, reports, star
 from salesmart.operators.changes import warehouse_changes
 from salesmart.operators.daily_figures import current_figures, daily_figures, refreshed_figures
@@ -165,8 +165,13 @@ def check_net_amount(spark, location):
     return constraints.check_net_amount(_stored(spark, location))
 
 
+def _as_given(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """The stored tables in the types they were written in, so that values too large for the declared ones show."""
+    return {t: read_table(spark, location, STORED_PREFIX + t) for t in TABLE_ORDER}
+
+
 def check_type_bounds(spark, location):
-    return constraints.check_type_bounds(_stored(spark, location))
+    return constraints.check_type_bounds(_as_given(spark, location))
 
 
 def check_cardinality(spark, location):
@@ -174,7 +179,7 @@ def check_cardinality(spark, location):
 
 
 def constraint_report(spark, location, as_of: _dt.date = RULES_AS_OF):
-    return constraints.constraint_report(_stored(spark, location), as_of)
+    return constraints.constraint_report(_as_given(spark, location), as_of)
 
 
 # ---- cleaning -----------------------------------------------------------
@@ -321,13 +326,14 @@ def upsert_ignore_channels(spark, location):
 
 def validate_batch(spark, location, as_of: _dt.date = RULES_AS_OF):
     with load.caching():
-        batch = load.split_batch(_batch(spark, location))
+        batch = load.split_batch(load.cached(load.stored_columns(_batch(spark, location))))
         return _written(spark, load.validate(batch, _stored(spark, location), as_of), "validation", "violations")
 
 
 def load_metrics(spark, location):
-    batch = load.split_batch(_batch(spark, location))
-    c = load.counts_per_unit(batch)
+    with load.caching():
+        batch = load.split_batch(load.cached(load.stored_columns(_batch(spark, location))))
+        c = _written(spark, load.counts_per_unit(batch), "load-report", "load_metrics")
     return c.select(
         F.col("_unit").alias("sale_date"),
         *[F.col(x).cast("long").alias(x) for x in ["rows_read", "channels_sent", "campaigns_sent", "customers_sent", "products_sent", "sales_sent", "sale_items_sent"]],

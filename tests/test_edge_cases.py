@@ -129,3 +129,19 @@ def test_malformed_day_fails_before_reading(day):
 def test_valid_days():
     assert check_day("20250414") == dt.date(2025, 4, 14)
     assert check_day(dt.date(2025, 4, 14)) == dt.date(2025, 4, 14)
+
+
+def test_numbers_too_large_for_their_declared_type_are_reported(spark, tmp_path):
+    from salesmart.plans import jobs
+    from salesmart.sources.tables import write_table
+
+    for t in TABLE_ORDER:
+        write_table(spark.createDataFrame([], WAREHOUSE_SCHEMAS[t]), str(tmp_path), f"wh_{t}")
+    lines = spark.sql(
+        "SELECT * FROM VALUES (1L, 1L, 1L, 1, 123456789.00BD, 5.00BD), (2L, 1L, 2L, 1, 1.255BD, 1000BD), (3L, 1L, 3L, 1, 2.50BD, NULL) "
+        "AS t(item_id, sale_id, product_id, quantity, unit_price, discount_percent)"
+    )
+    write_table(lines, str(tmp_path), "wh_sale_items")
+    found = {(r.rule, r.row_key) for r in jobs.check_type_bounds(spark, str(tmp_path)).collect()}
+    assert found == {("numeric:unit_price", 1), ("numeric:unit_price", 2), ("numeric:discount_percent", 2)}
+    assert jobs.constraint_report(spark, str(tmp_path)).where("rule like 'numeric%'").count() == 2
