@@ -4,6 +4,10 @@ Equal lines are found by hash. For the rest a line is cut into one segment more
 than the edits allowed, so two lines within reach share at least one segment
 whole, near the same place. Lines meet through those segments and lengths, and
 a banded bit-parallel edit distance decides.
+
+Lines made from one template share segments by the thousand. Such crowded
+segments are not compared pair by pair: their lines are matched on everything
+outside an ever smaller window, until few lines share a key.
 """
 
 from __future__ import annotations
@@ -19,6 +23,12 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.common import bit_table, by_filter, filter_bits, slot_of, stored, text_of
 
+#: A key that more lines than this can be found under is crowded.
+CROWD = 32
+
+#: Into how many parts each crowded window is cut.
+CUTS = 16
+
 
 def blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\v\f")) == ""
@@ -104,6 +114,36 @@ def _keyed(batches: Iterator[pa.RecordBatch], edits: int, shortest: int, keys: C
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
 
+def window_keys(line: str, shorter: int, windows: Sequence[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """(key, start, end) for each part of the windows; the key stands for all of the line but that part.
+
+    With shorter=1 the keys are those of lines one character shorter. Two lines
+    one edit apart that share the key of a window also share that of one part.
+    """
+    data, length, found = line.encode("utf-32-le", "surrogatepass"), len(line) - shorter, []
+    for first, last in windows:
+        step = -(-(last - first) // CUTS) or 1
+        for start in range(first, last, step):
+            end = min(start + step, last)
+            before = xxhash.xxh64_intdigest(data[: 4 * start], length)
+            after = xxhash.xxh64_intdigest(data[4 * (end + shorter) :], before ^ (start << 32 | end))
+            found.append((after - (1 << 63), start, end))
+    return found
+
+
+def _windowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["key", "doc", "pos", "sketch", "shorter", "start", "end"]
+    types = [pa.int64(), pa.int64(), *[pa.int32()] * 5]
+    for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
+        rows = []
+        for r in batch.to_pylist():
+            sketch = letter_sketch(r["line"])
+            keys = window_keys(r["line"], r["shorter"], [(w["start"], w["end"]) for w in r["windows"]])
+            rows += [(key, r["doc"], r["pos"], sketch, r["shorter"], start, end) for key, start, end in keys]
+        columns = list(zip(*rows, strict=True)) or [[]] * 7
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+
+
 def _verified(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         near = [within(a.as_py(), b.as_py(), edits) for a, b in zip(batch.column("earlier"), batch.column("line"), strict=True)]
@@ -118,6 +158,59 @@ def _joined(docs: DataFrame, more: DataFrame) -> DataFrame:
     return by_filter(docs, table, slot).join(more, "_id", "left").unionByName(alone, allowMissingColumns=True)
 
 
+def _crowded(own: DataFrame) -> DataFrame:
+    return stored(own.groupBy("key").count().where(F.col("count") > CROWD).select("key"), "crowded-keys")
+
+
+def _apart(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key is among `keys`, and all others; only rows that may be among them are shuffled."""
+    slot = slot_of(F.col("key"), filter_bits(keys.count()))
+    table = bit_table(keys.select(slot.alias("slot")))
+    maybe = by_filter(rows, table, slot)
+    others = by_filter(rows, table, slot, keep=False).unionByName(maybe.join(keys, "key", "left_anti"))
+    return maybe.join(keys, "key", "left_semi"), others
+
+
+def _met(own: DataFrame, longer: DataFrame, edits: int) -> DataFrame:
+    """Pairs of different lines that share a key and whose letters allow them to be within reach."""
+    own = own.select("key", F.struct("doc", "pos").alias("x"), F.col("sketch").alias("s"))
+    longer = longer.select("key", F.struct("doc", "pos").alias("y"), "sketch", "shorter")
+    alike = F.expr(f"x <> y and (shorter > 0 or x < y) and bit_count((s ^ sketch) & 4294967295L) <= {2 * edits}")
+    return own.join(longer, "key").where(alike).select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+
+
+def _lines_at(kept: DataFrame, places: DataFrame) -> DataFrame:
+    """The text of the lines at the given places: doc, pos, line."""
+    wanted = places.select("doc", "pos").distinct().groupBy(F.col("doc").alias("_id")).agg(F.collect_list("pos").alias("places"))
+    texts = _joined(kept.select("_id", "_text"), stored(wanted, "line-places")).where("places is not null")
+    texts = texts.select("_id", F.split("_text", "\n").alias("lines"), F.explode("places").alias("pos"))
+    return texts.select(F.col("_id").alias("doc"), "pos", F.expr("lines[pos]").alias("line"))
+
+
+def _met_in_crowds(lines: DataFrame) -> DataFrame:
+    """Pairs of lines that may be one edit apart, found without comparing all lines of a crowd.
+
+    Each pass cuts the windows of crowded keys into parts, so the passes grow
+    with the logarithm of the longest line. Under the last keys, lines differ in
+    one place only, and by one character.
+    """
+    lines = stored(lines, "crowd-lines")
+    whole = F.array(F.struct(F.lit(0).alias("start"), (F.length("line") - F.col("shorter")).alias("end")))
+    todo = lines.withColumn("shorter", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("windows", whole)
+    found = None
+    while True:
+        schema = "key long, doc long, pos int, sketch int, shorter int, start int, end int"
+        keys = stored(todo.select("doc", "pos", "line", "shorter", "windows").mapInArrow(_windowed, schema), "window-keys")
+        crowded = _crowded(keys.where("shorter = 0 and end - start > 1"))
+        busy, calm = _apart(keys, crowded)
+        pairs = _met(calm.where("shorter = 0"), calm, edits=1)
+        found = pairs if found is None else found.unionByName(pairs)
+        if crowded.isEmpty():
+            return found
+        windows = busy.groupBy("doc", "pos", "shorter").agg(F.collect_set(F.struct("start", "end")).alias("windows"))
+        todo = lines.join(windows, ["doc", "pos"])
+
+
 def remove_repeated_lines(
     docs: DataFrame, edits: int = 1, shortest: int = 20, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -132,7 +225,9 @@ def remove_repeated_lines(
     n_removed, and text without the removed lines. A null text has one empty
     line. Ids should be unique: of rows with equal ids and lines, all keep the
     same lines. Rows with a null id are returned as they are. Of other columns,
-    those named in `keep` are passed along.
+    those named in `keep` are passed along. Crowds of lines from one template
+    take time in proportion to their number with edits=1; with more edits they
+    are compared pair by pair.
     """
     source = docs.select(
         F.col(id_col).cast("long").alias("_id"), text_of(text_col).alias("_text"), *[F.col(c).alias(f"_keep_{c}") for c in keep]
@@ -152,17 +247,18 @@ def remove_repeated_lines(
         )
         for keys in (own_keys, lookup_keys)
     )
-    own = own.select("key", F.struct("doc", "pos").alias("x"), F.col("sketch").alias("s"))
-    longer = longer.select("key", F.struct("doc", "pos").alias("y"), "sketch", "shorter")
-    alike = F.expr(f"x <> y and (shorter > 0 or x < y) and bit_count((s ^ sketch) & 4294967295L) <= {2 * edits}")
-    pairs = own.join(longer, "key").where(alike).select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+    own = stored(own, "segment-keys")
+    crowded = _crowded(own) if edits == 1 else None
+    if crowded is None or crowded.isEmpty():
+        pairs = _met(own, longer, edits)
+    else:
+        (busy, own), (more, longer) = _apart(own, crowded), _apart(stored(longer, "lookup-keys"), crowded)
+        crowd = _lines_at(kept, busy.select("doc", "pos").union(more.select("doc", "pos")))
+        pairs = _met(own, longer, edits).unionByName(_met_in_crowds(crowd))
     pairs = stored(pairs.distinct(), "similar-lines")
 
-    wanted = pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct()
-    wanted = stored(wanted.groupBy(F.col("at.doc").alias("_id")).agg(F.collect_list("at.pos").alias("places")), "line-places")
-    texts = _joined(kept.select("_id", "_text"), wanted).where("places is not null")
-    texts = texts.select("_id", F.split("_text", "\n").alias("lines"), F.explode("places").alias("pos"))
-    texts = texts.select(F.struct(F.col("_id").alias("doc"), "pos").alias("at"), F.expr("lines[pos]").alias("line"))
+    texts = _lines_at(kept, pairs.select(F.explode(F.array("x", "y")).alias("at")).select("at.*"))
+    texts = texts.select(F.struct("doc", "pos").alias("at"), "line")
     checked = pairs.join(texts.select(F.col("at").alias("x"), F.col("line").alias("earlier")), "x")
     checked = checked.join(texts.withColumnRenamed("at", "y"), "y").select("y.doc", "y.pos", "earlier", "line")
     near = checked.mapInArrow(partial(_verified, edits=edits), "doc long, pos int")

@@ -1,3 +1,4 @@
+import os
 import random
 
 from salesmart.llm import line_dedup as ld
@@ -60,3 +61,25 @@ def test_removed_lines_match_brute_force(spark):
 def test_short_lines_of_different_words_stay(spark):
     docs = spark.createDataFrame([(1, "And.\nFor./"), (2, "Und.\nAnd.")], "doc_id long, text string")
     assert {r.doc_id: r.text for r in ld.remove_repeated_lines(docs).collect()} == {1: "And.\nFor./", 2: "Und."}
+
+
+def test_crowds_from_one_template_match_brute_force(spark):
+    rng = random.Random(8)
+    frame = "Order {} was shipped to the store on the corner and paid in full"
+    lines = [frame.format(rng.randrange(10**4)) for _ in range(500)]
+    lines += [edited(rng, rng.choice(lines), 1) for _ in range(60)]
+    docs = [(i, "\n".join(lines[i::40])) for i in range(40)]
+    got = ld.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), edits=1, shortest=20)
+    near = {r.doc_id: r.text for r in got.collect()}
+
+    def one_off(x, y):
+        shared = len(os.path.commonprefix([x, y])) + len(os.path.commonprefix([x[::-1], y[::-1]]))
+        return abs(len(x) - len(y)) <= 1 and shared >= max(len(x), len(y)) - 1
+
+    seen, out = [], {i: [] for i, _ in docs}
+    for i, text in docs:
+        for x in text.split("\n"):
+            if not any(one_off(x, y) for y in seen):
+                out[i].append(x)
+            seen.append(x)
+    assert near == {i: "\n".join(x) for i, x in out.items()}
