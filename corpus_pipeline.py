@@ -2,7 +2,7 @@
 
 Toxic documents go first, then lines that repeat an earlier one, then near
 duplicates. What is left is put in an order that mixes its sources, and packed
-into fixed-length sequences.
+into fixed-length sequences that follow that order.
 """
 
 from __future__ import annotations
@@ -41,8 +41,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of at most 2048 tokens."""
-    return packing.pack(docs, tokenizer_file(), room=2048, end=0)
+    """Token ids of each piece of each document, and its place in sequences of at most 2048 tokens.
+
+    Sequences follow the order in which `docs` was stored, so they keep its mix
+    of sources. Null and empty texts are a single end id.
+    """
+    return packing.pack_in_order(docs, tokenizer_file(), room=2048, end=0)
 
 
 STAGES = [
@@ -54,9 +58,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; each starts from the stored result of the one before."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a folder; each starts from the stored result of the one before.
+
+    With `output`, each result stays in a folder of that stage's name below it,
+    which must not exist yet; packing.sequences turns the last into whole
+    training sequences.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"), output)
     return docs

@@ -15,13 +15,13 @@ from salesmart.sources.tables import fresh_location
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a frame once to the cluster's shared work folder and read it back.
+def stored(df: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
+    """Write a frame once to the cluster's shared work folder, or below `folder`, and read it back.
 
     Later steps then start from files that outlive lost executors, and nothing
     before them is computed twice.
     """
-    path = fresh_location(df.sparkSession, purpose)
+    path = f"{folder}/{purpose}" if folder else fresh_location(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -76,3 +76,35 @@ def test_pieces_rebuild_their_documents(spark):
         assert [o for o, _ in held] == [sum(n for _, n in held[:k]) for k in range(len(held))]
         assert sum(n for _, n in held) <= 20
     assert packing.pack(docs.limit(0), FILE).count() == 0
+
+
+def test_sequences_follow_the_stored_order_and_hold_all_ids(spark, tmp_path):
+    rng = random.Random(5)
+    texts = ["word " * rng.choice([0, 1, 4, 9, 19, 30, 70]) + str(i) for i in range(300)]
+    texts[7], texts[8] = None, ""
+    rows = [(None if i == 9 else i, t, "x") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, length string").repartition(3)
+    docs.orderBy("doc_id").write.option("maxRecordsPerFile", 40).parquet(str(tmp_path / "docs"))
+    stored = spark.read.parquet(str(tmp_path / "docs"))
+    packed = packing.pack_in_order(stored, FILE, room=20, span=64)
+    slow = Tokenizer.from_file(FILE)
+    want = {None if i == 9 else i: [*slow.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+    found = {i: [] for i in want}
+    for s in sorted(packing.sequences(packed).collect(), key=lambda s: s.sequence_id):
+        assert len(s.ids) <= 20 and s.offsets[0] == 0
+        for i, a, b in zip(s.doc_ids, s.offsets, [*s.offsets[1:], len(s.ids)], strict=True):
+            found[i].append((s.sequence_id, s.ids[a:b]))
+    places = {i: p for p, i in enumerate([None, *(i for i in range(300) if i != 9)])}
+    spans = [set(), set(), set(), set(), set()]
+    pieces = {i: [] for i in want}
+    for r in packed.collect():
+        pieces[r.doc_id].append((r.piece, r.ids))
+        spans[places[r.doc_id] // 64].add(r.sequence_id)
+    assert {i: [x for _, ids in sorted(p) for x in ids] for i, p in pieces.items()} == want
+    assert {i: sorted(ids for _, ids in p) for i, p in found.items()} == {i: sorted(ids for _, ids in p) for i, p in pieces.items()}
+    assert all(max(a) < min(b) for a, b in zip(spans, spans[1:], strict=False))
+    for k, numbers in enumerate(spans):
+        lengths = [len(ids) for i, p in pieces.items() if places[i] // 64 == k for _, ids in p]
+        assert len(numbers) <= bins.lower_bound({n: lengths.count(n) for n in lengths}, 20) + 1
+    stored.limit(0).write.parquet(str(tmp_path / "none"))
+    assert packing.pack_in_order(spark.read.parquet(str(tmp_path / "none")), FILE).count() == 0
