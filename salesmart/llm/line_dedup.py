@@ -12,7 +12,7 @@ outside an ever smaller window, until few lines share a key.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -100,17 +100,19 @@ def letter_sketch(line: str) -> int:
     return int(np.packbits(odd.astype(np.uint8)).view(">u4")[0]) - (1 << 31)
 
 
-def _keyed(batches: Iterator[pa.RecordBatch], edits: int, shortest: int, keys: Callable) -> Iterator[pa.RecordBatch]:
-    names = ["key", "doc", "pos", "sketch", "shorter"]
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+def _keyed(batches: Iterator[pa.RecordBatch], edits: int, shortest: int) -> Iterator[pa.RecordBatch]:
+    """All keys of all lines: those that a line looks others up under, and whether it can be found there itself."""
+    names = ["key", "doc", "pos", "sketch", "shorter", "own"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_()]
     for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
         rows = []
         for doc, text, stay in zip(*(batch.column(c).to_pylist() for c in ("_id", "_text", "stay")), strict=True):
             lines = text.split("\n")
             for pos in (p for p in stay if len(lines[p]) >= shortest):
                 sketch = letter_sketch(lines[pos])
-                rows += [(k, doc, pos, sketch, s) for k, s in keys(lines[pos], edits)]
-        columns = list(zip(*rows, strict=True)) or [[]] * 5
+                own = own_keys(lines[pos], edits)
+                rows += [(k, doc, pos, sketch, s, (k, s) in own) for k, s in lookup_keys(lines[pos], edits)]
+        columns = list(zip(*rows, strict=True)) or [[]] * 6
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
 
@@ -163,12 +165,20 @@ def _crowded(own: DataFrame) -> DataFrame:
 
 
 def _apart(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows whose key is among `keys`, and all others; only rows that may be among them are shuffled."""
-    slot = slot_of(F.col("key"), filter_bits(keys.count()))
+    """Rows whose key is among `keys`, and all others; only rows that may be among them are shuffled.
+
+    Almost all rows are others, so they are told apart by a plain look into an
+    array of bits, at most 16 MB of them, instead of a join.
+    """
+    bits = filter_bits(keys.count())
+    slot = slot_of(F.col("key"), bits)
     table = bit_table(keys.select(slot.alias("slot")))
-    maybe = by_filter(rows, table, slot)
-    others = by_filter(rows, table, slot, keep=False).unionByName(maybe.join(keys, "key", "left_anti"))
-    return maybe.join(keys, "key", "left_semi"), others
+    words = rows.sparkSession.range(bits >> 6).join(table, F.col("id") == F.col("word"), "left")
+    words = words.agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("words"))
+    word = F.get(words.select("words.bits").scalar(), F.shiftright(slot, 6).cast("int"))
+    hit = F.getbit(word, slot.bitwiseAND(F.lit(63).cast("long")).cast("int")) == 1
+    maybe = rows.where(hit)
+    return maybe.join(keys, "key", "left_semi"), rows.where(~hit).unionByName(maybe.join(keys, "key", "left_anti"))
 
 
 def _met(own: DataFrame, longer: DataFrame, edits: int) -> DataFrame:
@@ -241,20 +251,17 @@ def remove_repeated_lines(
     kept = stored(named.join(firsts, "_id"), "lines-once")
 
     # Each line is looked up under its own segments by lines as long or longer.
-    own, longer = (
-        kept.select("_id", "_text", "stay").mapInArrow(
-            partial(_keyed, edits=edits, shortest=shortest, keys=keys), "key long, doc long, pos int, sketch int, shorter int"
-        )
-        for keys in (own_keys, lookup_keys)
-    )
-    own = stored(own, "segment-keys")
-    crowded = _crowded(own) if edits == 1 else None
-    if crowded is None or crowded.isEmpty():
-        pairs = _met(own, longer, edits)
+    schema = "key long, doc long, pos int, sketch int, shorter int, own boolean"
+    keys = kept.select("_id", "_text", "stay").mapInArrow(partial(_keyed, edits=edits, shortest=shortest), schema)
+    keys = stored(keys, "segment-keys")
+    if edits == 1:
+        crowded = _crowded(keys.where("own"))
+        busy, calm = _apart(keys, crowded)
+        pairs = _met(calm.where("own"), calm, edits)
+        if not crowded.isEmpty():
+            pairs = pairs.unionByName(_met_in_crowds(_lines_at(kept, busy)))
     else:
-        (busy, own), (more, longer) = _apart(own, crowded), _apart(stored(longer, "lookup-keys"), crowded)
-        crowd = _lines_at(kept, busy.select("doc", "pos").union(more.select("doc", "pos")))
-        pairs = _met(own, longer, edits).unionByName(_met_in_crowds(crowd))
+        pairs = _met(keys.where("own"), keys, edits)
     pairs = stored(pairs.distinct(), "similar-lines")
 
     texts = _lines_at(kept, pairs.select(F.explode(F.array("x", "y")).alias("at")).select("at.*"))
