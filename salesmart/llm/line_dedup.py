@@ -5,15 +5,22 @@ than the edits allowed, so two lines within reach share at least one segment
 whole, near the same place. Lines meet through those segments and lengths, and
 a banded bit-parallel edit distance decides.
 
+Short lines are compared by characters. Near copies of long lines have whole
+words replaced, so those are compared by words, and may differ in more of them
+the longer they are.
+
 Lines made from one template share segments by the thousand. Such crowded
 segments are not compared pair by pair: their lines are matched on everything
-outside an ever smaller window, until few lines share a key.
+outside an ever smaller window, until few lines share a key. Crowds of long
+lines are compared with their first line, and only lines that differ from it
+with the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +36,24 @@ CROWD = 32
 #: Into how many parts each crowded window is cut.
 CUTS = 16
 
+#: Lines are compared by words from this number of words on. One edit of a
+#: character changes at most two words, so these may always differ in two.
+LONG = 32
+
+#: Long lines may differ in one word of so many, and in no more than MOST.
+WORDS_AN_EDIT = 16
+MOST = 3
+
+#: Lines of a crowd that one task compares with others at a time.
+BLOCK = 4096
+
 
 def blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\v\f")) == ""
 
 
-def within(a: str, b: str, limit: int) -> bool:
-    """Whether the edit distance of two strings is at most `limit`, from a band of 2 * limit + 1 cells held as bits."""
+def within(a: str | list[str], b: str | list[str], limit: int) -> bool:
+    """Whether the edit distance of two strings, or lists of words, is at most `limit`, from 2 * limit + 1 cells held as bits."""
     if len(a) < len(b):
         a, b = b, a
     if len(a) - len(b) > limit:
@@ -64,18 +82,30 @@ def within(a: str, b: str, limit: int) -> bool:
     return distance <= limit
 
 
+def word_edits(words: int) -> int:
+    """In how many words a line of so many words may differ from another that is no shorter."""
+    return min(words // WORDS_AN_EDIT, MOST) if words >= LONG else 0
+
+
+def alike(a: str, b: str, edits: int) -> bool:
+    """Whether two lines differ in at most `edits` characters, or in as many words as the shorter one allows."""
+    x, y = a.split(), b.split()
+    limit = word_edits(min(len(x), len(y)))
+    return (limit > 0 and within(x, y, limit)) or within(a, b, edits)
+
+
 def segment_bounds(length: int, parts: int) -> list[tuple[int, int]]:
     return [(length * i // parts, length * (i + 1) // parts) for i in range(parts)]
 
 
-def own_keys(line: str, edits: int) -> set[tuple[int, int]]:
+def own_keys(line: str | list[str], edits: int) -> set[tuple[int, int]]:
     """(key, 0) of each of a line's own segments, under which it can be found."""
     bounds = segment_bounds(len(line), edits + 1)
     return {(segment_key(line[a:b], i, len(line)), 0) for i, (a, b) in enumerate(bounds)}
 
 
-def lookup_keys(line: str, edits: int) -> set[tuple[int, int]]:
-    """(key, shorter) under which a line finds lines that are `shorter` characters shorter.
+def lookup_keys(line: str | list[str], edits: int) -> set[tuple[int, int]]:
+    """(key, shorter) under which a line finds lines that are `shorter` characters (or words) shorter.
 
     Of the places where a segment of a shorter line could lie, only those are
     tried that leave the edits before and after it within the limit.
@@ -89,7 +119,15 @@ def lookup_keys(line: str, edits: int) -> set[tuple[int, int]]:
     return found
 
 
-def segment_key(text: str, part: int, length: int) -> int:
+def word_lookup_keys(words: list[str]) -> set[tuple[int, int]]:
+    """Lookup keys of a long line; how many segments a shorter line has follows from its own length."""
+    lengths = {shorter: word_edits(len(words) - shorter) for shorter in range(MOST + 1)}
+    found = {edits: lookup_keys(words, edits) for edits in set(lengths.values()) if edits}
+    return {(k, shorter) for edits, keys in found.items() for k, shorter in keys if lengths[shorter] == edits}
+
+
+def segment_key(text: str | list[str], part: int, length: int) -> int:
+    text = text if isinstance(text, str) else " ".join(text)
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), part << 40 | length) - (1 << 63)
 
 
@@ -100,6 +138,14 @@ def letter_sketch(line: str) -> int:
     return int(np.packbits(odd.astype(np.uint8)).view(">u4")[0]) - (1 << 31)
 
 
+def word_sketch(words: list[str]) -> int:
+    """32 parities of word counts; a changed word changes at most two."""
+    sketch = 0
+    for word in words:
+        sketch ^= 1 << (crc32(word.encode("utf-8", "surrogatepass")) & 31)
+    return sketch - (1 << 31)
+
+
 def _keyed(batches: Iterator[pa.RecordBatch], edits: int, shortest: int) -> Iterator[pa.RecordBatch]:
     """All keys of all lines: those that a line looks others up under, and whether it can be found there itself."""
     names = ["key", "doc", "pos", "sketch", "shorter", "own"]
@@ -109,6 +155,8 @@ def _keyed(batches: Iterator[pa.RecordBatch], edits: int, shortest: int) -> Iter
         for doc, text, stay in zip(*(batch.column(c).to_pylist() for c in ("_id", "_text", "stay")), strict=True):
             lines = text.split("\n")
             for pos in (p for p in stay if len(lines[p]) >= shortest):
+                if edits == 1 and len(lines[pos].split(maxsplit=LONG)) > LONG:
+                    continue
                 sketch = letter_sketch(lines[pos])
                 own = own_keys(lines[pos], edits)
                 rows += [(k, doc, pos, sketch, s, (k, s) in own) for k, s in lookup_keys(lines[pos], edits)]
@@ -116,6 +164,23 @@ def _keyed(batches: Iterator[pa.RecordBatch], edits: int, shortest: int) -> Iter
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
 
+def _word_keyed(batches: Iterator[pa.RecordBatch], own: bool, shortest: int) -> Iterator[pa.RecordBatch]:
+    """The keys under which long lines can be found or, with own=False, all others under which they look for lines."""
+    names = ["key", "doc", "pos", "sketch", "shorter"]
+    types = [pa.int64(), pa.int64(), *[pa.int32()] * 3]
+    for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
+        rows = []
+        for doc, text, stay in zip(*(batch.column(c).to_pylist() for c in ("_id", "_text", "stay")), strict=True):
+            lines = text.split("\n")
+            for pos in stay:
+                words = lines[pos].split()
+                if len(words) >= LONG and len(lines[pos]) >= shortest:
+                    sketch, keys = word_sketch(words), own_keys(words, word_edits(len(words)))
+                    rows += [(k, doc, pos, sketch, s) for k, s in (keys if own else word_lookup_keys(words) - keys)]
+        columns = list(zip(*rows, strict=True)) or [[]] * 5
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+
+
 def window_keys(line: str, shorter: int, windows: Sequence[tuple[int, int]]) -> list[tuple[int, int, int]]:
     """(key, start, end) for each part of the windows; the key stands for all of the line but that part.
 
@@ -148,7 +213,7 @@ def _windowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _verified(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        near = [within(a.as_py(), b.as_py(), edits) for a, b in zip(batch.column("earlier"), batch.column("line"), strict=True)]
+        near = [alike(a.as_py(), b.as_py(), edits) for a, b in zip(batch.column("earlier"), batch.column("line"), strict=True)]
         yield batch.select(["doc", "pos"]).filter(pa.array(near, pa.bool_()))
 
 
@@ -164,19 +229,20 @@ def _crowded(own: DataFrame) -> DataFrame:
     return stored(own.groupBy("key").count().where(F.col("count") > CROWD).select("key"), "crowded-keys")
 
 
-def _apart(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows whose key is among `keys`, and all others; only rows that may be among them are shuffled.
-
-    Almost all rows are others, so they are told apart by a plain look into an
-    array of bits, at most 16 MB of them, instead of a join.
-    """
+def _maybe_among(keys: DataFrame) -> Column:
+    """Whether a row's key may be among `keys`, by a plain look into an array of at most 16 MB of bits."""
     bits = filter_bits(keys.count())
     slot = slot_of(F.col("key"), bits)
     table = bit_table(keys.select(slot.alias("slot")))
-    words = rows.sparkSession.range(bits >> 6).join(table, F.col("id") == F.col("word"), "left")
+    words = keys.sparkSession.range(bits >> 6).join(table, F.col("id") == F.col("word"), "left")
     words = words.agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("words"))
     word = F.get(words.select("words.bits").scalar(), F.shiftright(slot, 6).cast("int"))
-    hit = F.getbit(word, slot.bitwiseAND(F.lit(63).cast("long")).cast("int")) == 1
+    return F.getbit(word, slot.bitwiseAND(F.lit(63).cast("long")).cast("int")) == 1
+
+
+def _apart(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key is among `keys`, and all others; only rows that may be among them, which are few, are shuffled."""
+    hit = _maybe_among(keys)
     maybe = rows.where(hit)
     return maybe.join(keys, "key", "left_semi"), rows.where(~hit).unionByName(maybe.join(keys, "key", "left_anti"))
 
@@ -221,13 +287,57 @@ def _met_in_crowds(lines: DataFrame) -> DataFrame:
         todo = lines.join(windows, ["doc", "pos"])
 
 
+def _confirmed(kept: DataFrame, pairs: DataFrame, edits: int) -> DataFrame:
+    """The later line (doc, pos) of every pair of places whose lines are alike."""
+    texts = _lines_at(kept, pairs.select(F.explode(F.array("x", "y")).alias("at")).select("at.*"))
+    texts = texts.select(F.struct("doc", "pos").alias("at"), "line")
+    checked = pairs.join(texts.select(F.col("at").alias("x"), F.col("line").alias("earlier")), "x")
+    checked = checked.join(texts.withColumnRenamed("at", "y"), "y").select("y.doc", "y.pos", "earlier", "line")
+    return checked.mapInArrow(partial(_verified, edits=edits), "doc long, pos int")
+
+
+def _met_by_words(kept: DataFrame, edits: int, shortest: int) -> tuple[DataFrame, DataFrame | None]:
+    """Pairs of long lines that may be alike, and lines already known to be like an earlier one."""
+    source, schema = kept.select("_id", "_text", "stay"), "key long, doc long, pos int, sketch int, shorter int"
+    own = stored(source.mapInArrow(partial(_word_keyed, own=True, shortest=shortest), schema), "word-segments")
+    counts = own.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc", "pos")).alias("x"))
+    counts = stored(counts.where("n > 1"), "shared-segments")
+    looked = source.mapInArrow(partial(_word_keyed, own=False, shortest=shortest), schema).where(_maybe_among(own.select("key")))
+    looked = stored(looked.unionByName(_apart(own, counts.select("key"))[0]), "word-lookups")
+    crowds = stored(counts.where(F.col("n") > CROWD), "crowded-segments")
+    if crowds.isEmpty():
+        return _met(own, looked, MOST), None
+    (busy, calm), (busy_looked, calm_looked) = _apart(own, crowds.select("key")), _apart(looked, crowds.select("key"))
+    pairs = _met(calm, calm_looked, MOST)
+
+    # Lines of one template are mostly like the first of their crowd, and then need no other partner.
+    star = busy.unionByName(busy_looked).select("key", F.struct("doc", "pos").alias("y")).join(crowds, "key")
+    star = stored(star.where("x < y").select("x", "y").distinct(), "crowd-firsts")
+    known = stored(_confirmed(kept, star, edits).distinct(), "known-lines")
+    blocks = crowds.select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+
+    def unknown(rows: DataFrame) -> DataFrame:
+        rows = rows.join(known, ["doc", "pos"], "left_anti").join(blocks, "key")
+        rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        return rows.withColumn("key", F.xxhash64("key", "block"))
+
+    def spread(rows: DataFrame) -> DataFrame:
+        rows = rows.join(blocks, "key").withColumn("block", F.pmod(F.hash("doc", "pos"), "blocks"))
+        return rows.withColumn("key", F.xxhash64("key", "block"))
+
+    pairs = pairs.unionByName(_met(spread(busy), unknown(busy_looked), MOST))
+    return pairs.unionByName(_met(unknown(busy), spread(busy_looked.where("shorter > 0")), MOST)), known
+
+
 def remove_repeated_lines(
     docs: DataFrame, edits: int = 1, shortest: int = 20, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Drop every line that equals an earlier line or is within `edits` single-character edits of one.
+    """Drop every line that equals an earlier line or is nearly the same.
 
-    Lines of fewer than `shortest` characters go only if they are equal: in short
-    lines a single character makes another word.
+    What may differ grows with the length of the shorter line. Below `shortest`
+    characters nothing may: in short lines a single character makes another
+    word. From there on `edits` characters may be inserted, deleted or replaced,
+    from 32 words on also two words, and from 48 words on three.
 
     Earlier means a smaller id, or the same id and a place further up; of each
     set of equal lines the first stays unless a near one comes before it. Blank
@@ -236,8 +346,8 @@ def remove_repeated_lines(
     line. Ids should be unique: of rows with equal ids and lines, all keep the
     same lines. Rows with a null id are returned as they are. Of other columns,
     those named in `keep` are passed along. Crowds of lines from one template
-    take time in proportion to their number with edits=1; with more edits they
-    are compared pair by pair.
+    take time in proportion to their number with edits=1, long ones as far as
+    they are like the first of their crowd; all others are compared pair by pair.
     """
     source = docs.select(
         F.col(id_col).cast("long").alias("_id"), text_of(text_col).alias("_text"), *[F.col(c).alias(f"_keep_{c}") for c in keep]
@@ -262,13 +372,10 @@ def remove_repeated_lines(
             pairs = pairs.unionByName(_met_in_crowds(_lines_at(kept, busy)))
     else:
         pairs = _met(keys.where("own"), keys, edits)
-    pairs = stored(pairs.distinct(), "similar-lines")
-
-    texts = _lines_at(kept, pairs.select(F.explode(F.array("x", "y")).alias("at")).select("at.*"))
-    texts = texts.select(F.struct("doc", "pos").alias("at"), "line")
-    checked = pairs.join(texts.select(F.col("at").alias("x"), F.col("line").alias("earlier")), "x")
-    checked = checked.join(texts.withColumnRenamed("at", "y"), "y").select("y.doc", "y.pos", "earlier", "line")
-    near = checked.mapInArrow(partial(_verified, edits=edits), "doc long, pos int")
+    by_words, known = _met_by_words(kept, edits, shortest)
+    pairs = stored(pairs.unionByName(by_words).distinct(), "similar-lines")
+    near = _confirmed(kept, pairs, edits)
+    near = near.unionByName(known) if known else near
     near = stored(near.groupBy(F.col("doc").alias("_id")).agg(F.collect_set("pos").alias("near")), "near-lines")
 
     stay = _joined(firsts, near).select(

@@ -92,7 +92,7 @@ def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without lines that equal an earlier line or differ from one by a single character."""
+    """Documents without lines that equal an earlier line or nearly do: by one character, in long lines by two or three words."""
     return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"), edits=1)
 
 

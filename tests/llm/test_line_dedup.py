@@ -83,3 +83,51 @@ def test_crowds_from_one_template_match_brute_force(spark):
                 out[i].append(x)
             seen.append(x)
     assert near == {i: "\n".join(x) for i, x in out.items()}
+
+
+def reworded(rng, line, times):
+    words = line.split(" ")
+    for _ in range(times):
+        at = rng.randrange(len(words))
+        words[at : at + rng.randrange(2)] = rng.choice([[], ["new"], ["other"]])
+    return " ".join(words)
+
+
+def without_near_lines(docs):
+    """All lines that no earlier line equals or is near: one character, or the number of words that the length allows."""
+    seen, out = [], {i: [] for i, _ in docs}
+    for i, text in docs:
+        for x in text.split("\n"):
+            words = x.split()
+
+            def near(y, x=x, words=words):
+                shorter = min(len(words), len(y.split()))
+                allowed = 0 if shorter < 32 else 2 if shorter < 48 else 3
+                return distance(words, y.split()) <= allowed or (abs(len(x) - len(y)) < 2 and distance(x, y) < 2)
+
+            if not any(near(y) for y in seen):
+                out[i].append(x)
+            seen.append(x)
+    return {i: "\n".join(x) for i, x in out.items()}
+
+
+def test_long_lines_may_differ_in_more_words_the_longer_they_are(spark):
+    rng = random.Random(5)
+    base = [" ".join(rng.choices(["ab", "cd", "ef", "gh", "ij", "kl"], k=k)) for k in (20, 31, 32, 33, 47, 48, 49, 90) for _ in range(2)]
+    docs = [(i, "\n".join(reworded(rng, rng.choice(base), rng.randrange(5)) for _ in range(4))) for i in range(45)]
+    docs += [(90, edited(rng, docs[3][1], 1))]
+    got = ld.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(4))
+    assert {r.doc_id: r.text for r in got.collect()} == without_near_lines(docs)
+
+
+def test_crowds_of_long_lines_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(ld, "BLOCK", 50)
+    rng = random.Random(9)
+    frame = " ".join(f"word{i}" for i in range(30))
+    lines = [f"{frame} has {rng.randrange(99)} of {rng.randrange(99)}" for _ in range(100)]
+    lines += [f"{frame} " + " ".join(rng.choices("abcdefg", k=7)) for _ in range(120)]
+    lines += [reworded(rng, rng.choice(lines), 2) for _ in range(20)]
+    rng.shuffle(lines)
+    docs = [(i, "\n".join(lines[i::30])) for i in range(30)]
+    got = ld.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(3))
+    assert {r.doc_id: r.text for r in got.collect()} == without_near_lines(docs)
