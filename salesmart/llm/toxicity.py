@@ -90,22 +90,24 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (start, end, total), in linear time.
 
     Every segment has a positive total, no part of it scores higher, and it
-    can't grow into a longer one of which that also holds.
+    can't grow into a longer one of which that also holds. Each one found points
+    to the last before it that starts from a lower total, so none is passed
+    over twice.
     """
     before = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # start, end, total before the start, total at the end
+    found: list[tuple[int, int, float, float, int]] = []  # start, end, total before the start, total at the end, pointer
     for i in np.flatnonzero(scores > 0):
-        start, low, high = int(i), before[i], before[i + 1]
+        start, low, high, j = int(i), before[i], before[i + 1], len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][2] >= low:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= high:
                 break
-            start, low = found[j][0], found[j][2]
+            start, _, low, _, earlier = found[j]
             del found[j:]
-        found.append((start, int(i) + 1, low, high))
-    return [(a, b, float(high - low)) for a, b, low, high in found]
+            j = earlier
+        found.append((start, int(i) + 1, low, high, j))
+    return [(a, b, float(high - low)) for a, b, low, high, _ in found]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,6 +28,12 @@ def test_segments_are_those_of_the_definition():
         assert np.allclose([g[2] for g in got], [w[2] for w in want])
 
 
+def test_scattered_segments_take_linear_time():
+    # Walking back over all earlier segments would take hours here.
+    scores = np.tile([1.0, -1.5], 200_000)
+    assert len(toxicity.segments(scores)) == 200_000
+
+
 def test_held_out_texts_are_told_apart(spark):
     # The insults are made up for this test.
     rng = random.Random(4)
