@@ -381,10 +381,12 @@ def remove_repeated_lines(
     stay = _joined(firsts, near).select(
         "_id", F.array_except("stay", F.coalesce("near", F.array().cast("array<int>"))).alias("stay")
     )
-    every = F.split("_text", "\n")
+    # Set operations on places take time in proportion to the lines of a document.
+    out = source.join(stay, "_id", "left").withColumn("every", F.split("_text", "\n"))
     places = F.coalesce("stay", F.array().cast("array<int>"))
-    left = F.filter(every, lambda line, i: F.array_contains(places, i) | F.col("_id").isNull() | blank(line))
-    out = source.join(stay, "_id", "left").select("*", every.alias("every"), left.alias("left"))
+    always = F.transform("every", lambda line, i: F.when(F.col("_id").isNull() | blank(line), i))
+    left = F.array_intersect(F.transform("every", lambda line, i: i), F.concat(places, always))
+    out = out.withColumn("left", left).withColumn("left", F.transform("left", lambda i: F.get("every", i)))
     return out.select(
         F.col("_id").alias(id_col),
         F.size("every").alias("n_lines"),
