@@ -18,9 +18,9 @@ with the rest.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import partial
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,9 @@ LONG = 32
 WORDS_AN_EDIT = 16
 MOST = 3
 
+#: An odd number whose powers tell the places of words apart.
+BASE = 0x9E3779B97F4A7C15
+
 #: Lines of a crowd that one task compares with others at a time.
 BLOCK = 4096
 
@@ -82,15 +85,15 @@ def within(a: str | list[str], b: str | list[str], limit: int) -> bool:
     return distance <= limit
 
 
-def word_edits(words: int) -> int:
+def word_edits(words: int | np.ndarray) -> np.ndarray:
     """In how many words a line of so many words may differ from another that is no shorter."""
-    return min(words // WORDS_AN_EDIT, MOST) if words >= LONG else 0
+    return np.where(np.asarray(words) >= LONG, np.minimum(np.asarray(words) // WORDS_AN_EDIT, MOST), 0)
 
 
 def alike(a: str, b: str, edits: int) -> bool:
     """Whether two lines differ in at most `edits` characters, or in as many words as the shorter one allows."""
     x, y = a.split(), b.split()
-    limit = word_edits(min(len(x), len(y)))
+    limit = int(word_edits(min(len(x), len(y))))
     return (limit > 0 and within(x, y, limit)) or within(a, b, edits)
 
 
@@ -98,14 +101,14 @@ def segment_bounds(length: int, parts: int) -> list[tuple[int, int]]:
     return [(length * i // parts, length * (i + 1) // parts) for i in range(parts)]
 
 
-def own_keys(line: str | list[str], edits: int) -> set[tuple[int, int]]:
+def own_keys(line: str, edits: int) -> set[tuple[int, int]]:
     """(key, 0) of each of a line's own segments, under which it can be found."""
     bounds = segment_bounds(len(line), edits + 1)
     return {(segment_key(line[a:b], i, len(line)), 0) for i, (a, b) in enumerate(bounds)}
 
 
-def lookup_keys(line: str | list[str], edits: int) -> set[tuple[int, int]]:
-    """(key, shorter) under which a line finds lines that are `shorter` characters (or words) shorter.
+def lookup_keys(line: str, edits: int) -> set[tuple[int, int]]:
+    """(key, shorter) under which a line finds lines that are `shorter` characters shorter.
 
     Of the places where a segment of a shorter line could lie, only those are
     tried that leave the edits before and after it within the limit.
@@ -119,15 +122,7 @@ def lookup_keys(line: str | list[str], edits: int) -> set[tuple[int, int]]:
     return found
 
 
-def word_lookup_keys(words: list[str]) -> set[tuple[int, int]]:
-    """Lookup keys of a long line; how many segments a shorter line has follows from its own length."""
-    lengths = {shorter: word_edits(len(words) - shorter) for shorter in range(MOST + 1)}
-    found = {edits: lookup_keys(words, edits) for edits in set(lengths.values()) if edits}
-    return {(k, shorter) for edits, keys in found.items() for k, shorter in keys if lengths[shorter] == edits}
-
-
-def segment_key(text: str | list[str], part: int, length: int) -> int:
-    text = text if isinstance(text, str) else " ".join(text)
+def segment_key(text: str, part: int, length: int) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), part << 40 | length) - (1 << 63)
 
 
@@ -138,12 +133,39 @@ def letter_sketch(line: str) -> int:
     return int(np.packbits(odd.astype(np.uint8)).view(">u4")[0]) - (1 << 31)
 
 
-def word_sketch(words: list[str]) -> int:
-    """32 parities of word counts; a changed word changes at most two."""
-    sketch = 0
-    for word in words:
-        sketch ^= 1 << (crc32(word.encode("utf-8", "surrogatepass")) & 31)
-    return sketch - (1 << 31)
+class WordHashes(dict):
+    """A 64-bit hash of each word asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        return self[word]
+
+
+def word_segment_keys(hashes: np.ndarray, sizes: np.ndarray, own: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(line, key, shorter) for segments of long lines, whose words' hashes follow each other.
+
+    The segments are those of own_keys or, with own=False, all others of
+    lookup_keys, counted in words. How many a line has follows from its length.
+    Running sums of hashes times powers give the key of any segment in one step.
+    """
+    powers, inverse = (np.full(len(hashes) + 1, x, np.uint64) for x in (BASE, pow(BASE, -1, 1 << 64)))
+    powers[0] = inverse[0] = 1
+    powers, inverse = np.multiply.accumulate(powers), np.multiply.accumulate(inverse)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)])
+    starts, found = np.cumsum(sizes) - sizes, [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int32))]
+    for shorter in range(1 if own else MOST + 1):
+        allowed = word_edits(sizes - shorter)
+        for edits in range(1, MOST + 1):
+            lines = np.flatnonzero(allowed == edits)
+            length = sizes[lines] - shorter
+            for part in range(edits + 1):
+                first, last = (starts[lines] + length * i // (edits + 1) for i in (part, part + 1))
+                for shift in range(max(-part, shorter - (edits - part)), min(part, shorter + edits - part) + 1):
+                    if own == (shorter == 0 and shift == 0):
+                        key = (sums[last + shift] - sums[first + shift]) * inverse[first + shift]
+                        key = (key ^ (length + (part << 40)).astype(np.uint64)) * np.uint64(BASE)
+                        found.append((lines, key ^ (key >> np.uint64(32)), np.full(len(lines), shorter, np.int32)))
+    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
 def _keyed(batches: Iterator[pa.RecordBatch], edits: int, shortest: int) -> Iterator[pa.RecordBatch]:
@@ -166,19 +188,28 @@ def _keyed(batches: Iterator[pa.RecordBatch], edits: int, shortest: int) -> Iter
 
 def _word_keyed(batches: Iterator[pa.RecordBatch], own: bool, shortest: int) -> Iterator[pa.RecordBatch]:
     """The keys under which long lines can be found or, with own=False, all others under which they look for lines."""
-    names = ["key", "doc", "pos", "sketch", "shorter"]
-    types = [pa.int64(), pa.int64(), *[pa.int32()] * 3]
+    known = WordHashes()
     for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
-        rows = []
+        docs, places, sizes, hashes = array("q"), array("i"), array("q"), array("Q")
         for doc, text, stay in zip(*(batch.column(c).to_pylist() for c in ("_id", "_text", "stay")), strict=True):
             lines = text.split("\n")
             for pos in stay:
                 words = lines[pos].split()
                 if len(words) >= LONG and len(lines[pos]) >= shortest:
-                    sketch, keys = word_sketch(words), own_keys(words, word_edits(len(words)))
-                    rows += [(k, doc, pos, sketch, s) for k, s in (keys if own else word_lookup_keys(words) - keys)]
-        columns = list(zip(*rows, strict=True)) or [[]] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+                    docs.append(doc)
+                    places.append(pos)
+                    sizes.append(len(words))
+                    hashes.extend(map(known.__getitem__, words))
+        if len(known) > 500_000:
+            known.clear()
+        if sizes:
+            sizes, hashes = np.array(sizes), np.array(hashes)
+            # 32 parities of word counts; a changed word changes at most two.
+            bits = np.uint32(1) << (hashes & np.uint64(31)).astype(np.uint32)
+            sketch = np.bitwise_xor.reduceat(bits, np.cumsum(sizes) - sizes).view(np.int32)
+            line, key, shorter = word_segment_keys(hashes, sizes, own)
+            columns = [key.view(np.int64), np.array(docs)[line], np.array(places)[line], sketch[line], shorter]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "doc", "pos", "sketch", "shorter"])
 
 
 def window_keys(line: str, shorter: int, windows: Sequence[tuple[int, int]]) -> list[tuple[int, int, int]]:
@@ -251,8 +282,9 @@ def _met(own: DataFrame, longer: DataFrame, edits: int) -> DataFrame:
     """Pairs of different lines that share a key and whose letters allow them to be within reach."""
     own = own.select("key", F.struct("doc", "pos").alias("x"), F.col("sketch").alias("s"))
     longer = longer.select("key", F.struct("doc", "pos").alias("y"), "sketch", "shorter")
-    alike = F.expr(f"x <> y and (shorter > 0 or x < y) and bit_count((s ^ sketch) & 4294967295L) <= {2 * edits}")
-    return own.join(longer, "key").where(alike).select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+    apart = F.expr("bit_count((s ^ sketch) & 4294967295L)")
+    met = own.join(longer, "key").where(F.expr("x <> y and (shorter > 0 or x < y)") & (apart <= 2 * edits))
+    return met.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"), apart.alias("apart"))
 
 
 def _lines_at(kept: DataFrame, places: DataFrame) -> DataFrame:
@@ -288,19 +320,30 @@ def _met_in_crowds(lines: DataFrame) -> DataFrame:
 
 
 def _confirmed(kept: DataFrame, pairs: DataFrame, edits: int) -> DataFrame:
-    """The later line (doc, pos) of every pair of places whose lines are alike."""
-    texts = _lines_at(kept, pairs.select(F.explode(F.array("x", "y")).alias("at")).select("at.*"))
-    texts = texts.select(F.struct("doc", "pos").alias("at"), "line")
-    checked = pairs.join(texts.select(F.col("at").alias("x"), F.col("line").alias("earlier")), "x")
-    checked = checked.join(texts.withColumnRenamed("at", "y"), "y").select("y.doc", "y.pos", "earlier", "line")
-    return checked.mapInArrow(partial(_verified, edits=edits), "doc long, pos int")
+    """The later line (doc, pos) of every pair of places (x, y) whose lines are alike.
+
+    A line needs only one partner, so each is compared with the closest by its
+    sketch first, and with all others only if that one is not alike.
+    """
+    texts = _lines_at(kept, pairs.select("x.*").union(pairs.select("y.*")))
+    texts = stored(texts.select(F.struct("doc", "pos").alias("at"), "line"), "candidate-lines")
+
+    def later(pairs: DataFrame) -> DataFrame:
+        checked = pairs.join(texts.select(F.col("at").alias("x"), F.col("line").alias("earlier")), "x")
+        checked = checked.join(texts.withColumnRenamed("at", "y"), "y").select("y.doc", "y.pos", "earlier", "line")
+        return checked.mapInArrow(partial(_verified, edits=edits), "doc long, pos int")
+
+    closest = pairs.groupBy("y").agg(F.min(F.struct("apart", "x")).alias("best")).select("best.x", "y")
+    near = stored(later(closest), "near-closest")
+    rest = pairs.join(near.select(F.struct("doc", "pos").alias("y")), "y", "left_anti").select("x", "y")
+    return near.unionByName(later(rest))
 
 
 def _met_by_words(kept: DataFrame, edits: int, shortest: int) -> tuple[DataFrame, DataFrame | None]:
     """Pairs of long lines that may be alike, and lines already known to be like an earlier one."""
     source, schema = kept.select("_id", "_text", "stay"), "key long, doc long, pos int, sketch int, shorter int"
     own = stored(source.mapInArrow(partial(_word_keyed, own=True, shortest=shortest), schema), "word-segments")
-    counts = own.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc", "pos")).alias("x"))
+    counts = own.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc", "pos", "sketch")).alias("first"))
     counts = stored(counts.where("n > 1"), "shared-segments")
     looked = source.mapInArrow(partial(_word_keyed, own=False, shortest=shortest), schema).where(_maybe_among(own.select("key")))
     looked = stored(looked.unionByName(_apart(own, counts.select("key"))[0]), "word-lookups")
@@ -311,8 +354,10 @@ def _met_by_words(kept: DataFrame, edits: int, shortest: int) -> tuple[DataFrame
     pairs = _met(calm, calm_looked, MOST)
 
     # Lines of one template are mostly like the first of their crowd, and then need no other partner.
-    star = busy.unionByName(busy_looked).select("key", F.struct("doc", "pos").alias("y")).join(crowds, "key")
-    star = stored(star.where("x < y").select("x", "y").distinct(), "crowd-firsts")
+    star = busy.unionByName(busy_looked).select("key", "sketch", F.struct("doc", "pos").alias("y")).join(crowds, "key")
+    apart = F.expr("bit_count((sketch ^ first.sketch) & 4294967295L)").alias("apart")
+    star = star.select(F.struct("first.doc", "first.pos").alias("x"), "y", apart).where(f"x < y and apart <= {2 * MOST}")
+    star = stored(star.distinct(), "crowd-firsts")
     known = stored(_confirmed(kept, star, edits).distinct(), "known-lines")
     blocks = crowds.select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
 
