@@ -12,6 +12,7 @@ from compare import rows_of
 from salesmart.operators.star import star_schema
 from salesmart.sources import catalog
 from salesmart.sources.csv_lines import read_with_rejects, typed_table
+from salesmart.sources.landed_csv import read_landed_csv
 from salesmart.sources.tables import read_table, read_warehouse
 
 
@@ -80,3 +81,19 @@ def test_files_with_differing_headers_give_one_typed_table(spark, tmp_path):
     assert {(r.a, r.b, r.day, r.code) for r in table.collect()} == {
         (1, 10.0, dt.date(2024, 1, 31), "007x"), (2, None, dt.date(2024, 2, 29), None), (3000000000, 10.0, None, None), (1, 2.5, None, None),
     }
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_are_read_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "sound").mkdir()
+    (tmp_path / "sound/1.csv").write_text("n,id,name\n7,6,six\n", encoding="utf-8")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        read = [read_landed_csv(spark, str(tmp_path / "sound"), schema=SCHEMA)]
+        assert all("BroadcastHashJoin" in _plan(df) and "SortMergeJoin" not in _plan(df) for df in read)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [(r.source_file, r.file_row, r.id, r.name, r.n) for r in read[0].collect()] == [("1.csv", 1, 6, "six", 7)]
