@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from compare import rows_of
 from salesmart.operators.star import star_schema
 from salesmart.sources import catalog
-from salesmart.sources.csv_lines import read_with_rejects, typed_table
+from salesmart.sources.csv_lines import csv_lines, read_with_rejects, typed_table
 from salesmart.sources.landed_csv import read_landed_csv
 from salesmart.sources.tables import read_table, read_warehouse
 
@@ -87,12 +87,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_lines_are_read_without_a_shuffle(spark, tmp_path):
+def test_lines_are_read_without_a_shuffle(spark, landing, tmp_path):
     (tmp_path / "sound").mkdir()
     (tmp_path / "sound/1.csv").write_text("n,id,name\n7,6,six\n", encoding="utf-8")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        read = [read_landed_csv(spark, str(tmp_path / "sound"), schema=SCHEMA)]
+        read = [read_landed_csv(spark, str(tmp_path / "sound"), schema=SCHEMA), csv_lines(spark, landing[0])]
         assert all("BroadcastHashJoin" in _plan(df) and "SortMergeJoin" not in _plan(df) for df in read)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
