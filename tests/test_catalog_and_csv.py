@@ -97,3 +97,11 @@ def test_lines_are_read_without_a_shuffle(spark, landing, tmp_path):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert [(r.source_file, r.file_row, r.id, r.name, r.n) for r in read[0].collect()] == [("1.csv", 1, 6, "six", 7)]
+
+
+def test_distinct_values_are_counted_without_copies_of_rows(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/1.csv").write_text("a,b\n1,x\n1,y\n", encoding="utf-8")
+    found = typed_table(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert "Expand" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [("a", "int", 1, 2, 1), ("b", "string", 1, 2, 2)]
