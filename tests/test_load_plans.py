@@ -7,6 +7,8 @@ import re
 
 from salesmart.model import EXTRACT_SCHEMA
 from salesmart.operators.clean import clean_extract
+from salesmart.operators.entities import batch_lines
+from salesmart.plans import load
 
 
 def extract(spark):
@@ -29,3 +31,7 @@ def test_cleaning_all_columns_stays_small_enough_to_be_compiled(spark, capsys):
     # The JVM leaves methods of over 8000 bytes uncompiled.
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(clean_extract(extract(spark)), capsys, "codegen"))
     assert all(int(s) <= 8000 for s in sizes)
+
+
+def test_entities_are_counted_without_sorting(spark, capsys):
+    assert "SortAggregate" not in plan(load.counts_per_unit(load.entity_rows(batch_lines(clean_extract(extract(spark))))), capsys)
