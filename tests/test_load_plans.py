@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from salesmart.model import EXTRACT_SCHEMA
+from pyspark.sql import functions as F
+
+from salesmart.model import CUSTOMER_COLUMNS, EXTRACT_SCHEMA
 from salesmart.operators.clean import clean_extract
-from salesmart.operators.entities import batch_lines
+from salesmart.operators.entities import batch_lines, numbered_order, versions
 from salesmart.plans import load
 
 
@@ -35,3 +37,11 @@ def test_cleaning_all_columns_stays_small_enough_to_be_compiled(spark, capsys):
 
 def test_entities_are_counted_without_sorting(spark, capsys):
     assert "SortAggregate" not in plan(load.counts_per_unit(load.entity_rows(batch_lines(clean_extract(extract(spark))))), capsys)
+
+
+def test_versions_are_found_without_sorting_and_keep_file_order(spark, capsys):
+    lines = batch_lines(clean_extract(extract(spark)))
+    assert "SortAggregate" not in plan(load.split_batch(lines).customers, capsys)
+    assert versions(numbered_order(lines), CUSTOMER_COLUMNS).count() == 1
+    by_number = [r[0] for r in numbered_order(lines).orderBy(F.desc("_ord")).select("item_id").collect()]
+    assert by_number == [4, 3, 2, 1, 0]
