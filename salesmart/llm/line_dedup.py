@@ -101,36 +101,53 @@ def segment_bounds(length: int, parts: int) -> list[tuple[int, int]]:
     return [(length * i // parts, length * (i + 1) // parts) for i in range(parts)]
 
 
-def own_keys(line: str, edits: int) -> set[tuple[int, int]]:
-    """(key, 0) of each of a line's own segments, under which it can be found."""
-    bounds = segment_bounds(len(line), edits + 1)
-    return {(segment_key(line[a:b], i, len(line)), 0) for i, (a, b) in enumerate(bounds)}
-
-
-def lookup_keys(line: str, edits: int) -> set[tuple[int, int]]:
-    """(key, shorter) under which a line finds lines that are `shorter` characters shorter.
+def line_keys(line: str, edits: int) -> dict[tuple[int, int], bool]:
+    """(key, shorter) under which a line finds lines that are `shorter` characters shorter, and whether it can be found there itself.
 
-    Of the places where a segment of a shorter line could lie, only those are
-    tried that leave the edits before and after it within the limit.
+    A line is found under its own segments. Of the places where a segment of a
+    shorter line could lie, only those are tried that leave the edits before
+    and after it within the limit.
     """
-    n, found = len(line), set()
+    n, found = len(line), {}
+    # In ASCII text, bytes and characters have the same places.
+    data = line.encode() if line.isascii() else None
     for shorter in range(min(edits, n - 1) + 1):
         for i, (a, b) in enumerate(segment_bounds(n - shorter, edits + 1)):
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
                 if 0 <= a + shift and b + shift <= n:
-                    found.add((segment_key(line[a + shift : b + shift], i, n - shorter), shorter))
+                    text = data[a + shift : b + shift] if data else line[a + shift : b + shift].encode("utf-8", "surrogatepass")
+                    key = segment_key(text, i, n - shorter), shorter
+                    found[key] = found.get(key, False) or shorter == shift == 0
     return found
 
 
-def segment_key(text: str, part: int, length: int) -> int:
-    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), part << 40 | length) - (1 << 63)
+def own_keys(line: str, edits: int) -> set[tuple[int, int]]:
+    """(key, 0) of each of a line's own segments, under which it can be found."""
+    return {key for key, own in line_keys(line, edits).items() if own}
+
+
+def lookup_keys(line: str, edits: int) -> set[tuple[int, int]]:
+    """(key, shorter) under which a line finds others."""
+    return set(line_keys(line, edits))
+
+
+def segment_key(text: bytes, part: int, length: int) -> int:
+    return xxhash.xxh64_intdigest(text, part << 40 | length) - (1 << 63)
+
+
+def letter_sketches(lines: list[str]) -> list[int]:
+    """32 parities of letter counts for each line, none of them empty; an edit changes at most two."""
+    if not lines:
+        return []
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    sizes = np.array([len(line) for line in lines])
+    odd = np.bitwise_xor.reduceat(np.uint32(1 << 31) >> (codes & 31), np.cumsum(sizes) - sizes)
+    return (odd.astype(np.int64) - (1 << 31)).tolist()
 
 
 def letter_sketch(line: str) -> int:
-    """32 parities of letter counts; an edit changes at most two."""
-    codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32)
-    odd = np.bincount(codes & 31, minlength=32) & 1
-    return int(np.packbits(odd.astype(np.uint8)).view(">u4")[0]) - (1 << 31)
+    """The sketch of a single line, which may be empty."""
+    return letter_sketches([line])[0] if line else -(1 << 31)
 
 
 class WordHashes(dict):
@@ -144,8 +161,8 @@ class WordHashes(dict):
 def word_segment_keys(hashes: np.ndarray, sizes: np.ndarray, own: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(line, key, shorter) for segments of long lines, whose words' hashes follow each other.
 
-    The segments are those of own_keys or, with own=False, all others of
-    lookup_keys, counted in words. How many a line has follows from its length.
+    The segments are those of a line itself or, with own=False, all others of
+    line_keys, counted in words. How many a line has follows from its length.
     Running sums of hashes times powers give the key of any segment in one step.
     """
     powers, inverse = (np.full(len(hashes) + 1, x, np.uint64) for x in (BASE, pow(BASE, -1, 1 << 64)))
@@ -173,15 +190,18 @@ def _keyed(batches: Iterator[pa.RecordBatch], edits: int, shortest: int) -> Iter
     names = ["key", "doc", "pos", "sketch", "shorter", "own"]
     types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_()]
     for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
-        rows = []
+        found = []
         for doc, text, stay in zip(*(batch.column(c).to_pylist() for c in ("_id", "_text", "stay")), strict=True):
             lines = text.split("\n")
             for pos in (p for p in stay if len(lines[p]) >= shortest):
-                if edits == 1 and len(lines[pos].split(maxsplit=LONG)) > LONG:
+                # More than LONG words take more than 2 * LONG characters.
+                if edits == 1 and len(lines[pos]) > 2 * LONG and len(lines[pos].split(maxsplit=LONG)) > LONG:
                     continue
-                sketch = letter_sketch(lines[pos])
-                own = own_keys(lines[pos], edits)
-                rows += [(k, doc, pos, sketch, s, (k, s) in own) for k, s in lookup_keys(lines[pos], edits)]
+                found.append((doc, pos, lines[pos]))
+        sketches = letter_sketches([line for _, _, line in found])
+        rows = []
+        for (doc, pos, line), sketch in zip(found, sketches, strict=True):
+            rows += [(k, doc, pos, sketch, s, own) for (k, s), own in line_keys(line, edits).items()]
         columns = list(zip(*rows, strict=True)) or [[]] * 6
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
@@ -233,9 +253,8 @@ def _windowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["key", "doc", "pos", "sketch", "shorter", "start", "end"]
     types = [pa.int64(), pa.int64(), *[pa.int32()] * 5]
     for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
-        rows = []
-        for r in batch.to_pylist():
-            sketch = letter_sketch(r["line"])
+        rows, found = [], batch.to_pylist()
+        for r, sketch in zip(found, letter_sketches([r["line"] for r in found]), strict=True):
             keys = window_keys(r["line"], r["shorter"], [(w["start"], w["end"]) for w in r["windows"]])
             rows += [(key, r["doc"], r["pos"], sketch, r["shorter"], start, end) for key, start, end in keys]
         columns = list(zip(*rows, strict=True)) or [[]] * 7
