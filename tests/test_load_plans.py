@@ -7,10 +7,10 @@ import re
 
 from pyspark.sql import functions as F
 
-from salesmart.model import CUSTOMER_COLUMNS, EXTRACT_SCHEMA
+from salesmart.model import CUSTOMER_COLUMNS, EXTRACT_SCHEMA, WAREHOUSE_SCHEMAS
 from salesmart.operators.clean import clean_extract
 from salesmart.operators.entities import batch_lines, numbered_order, versions
-from salesmart.plans import load
+from salesmart.plans import jobs, load
 
 
 def extract(spark):
@@ -45,3 +45,11 @@ def test_versions_are_found_without_sorting_and_keep_file_order(spark, capsys):
     assert versions(numbered_order(lines), CUSTOMER_COLUMNS).count() == 1
     by_number = [r[0] for r in numbered_order(lines).orderBy(F.desc("_ord")).select("item_id").collect()]
     assert by_number == [4, 3, 2, 1, 0]
+
+
+def test_lines_with_shared_ids_are_found_without_a_shuffle_of_the_extract(spark, capsys):
+    stored = {"sale_items": spark.createDataFrame([(4, 9, 9, 1, None, None)], WAREHOUSE_SCHEMAS["sale_items"])}
+    judged = jobs._judged_lines(spark, extract(spark), stored, None)
+    assert "Exchange hashpartitioning" not in plan(judged, capsys)
+    clashing = judged.where(F.exists("broken", lambda b: b["rule"] == "primary_key"))
+    assert [r["item_id"] for r in clashing.collect()] == [4]
