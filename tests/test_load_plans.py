@@ -11,6 +11,7 @@ from salesmart.model import CUSTOMER_COLUMNS, EXTRACT_SCHEMA, WAREHOUSE_SCHEMAS
 from salesmart.operators.clean import clean_extract
 from salesmart.operators.entities import batch_lines, numbered_order, versions
 from salesmart.plans import jobs, load
+from salesmart.sources.tables import write_table
 
 
 def extract(spark):
@@ -53,3 +54,12 @@ def test_lines_with_shared_ids_are_found_without_a_shuffle_of_the_extract(spark,
     assert "Exchange hashpartitioning" not in plan(judged, capsys)
     clashing = judged.where(F.exists("broken", lambda b: b["rule"] == "primary_key"))
     assert [r["item_id"] for r in clashing.collect()] == [4]
+
+
+def test_first_load_cleans_the_extract_once(spark, tmp_path, monkeypatch):
+    write_table(extract(spark), str(tmp_path), "sales_extract")
+    kept, load_units = [], load.load_units
+    monkeypatch.setattr(load, "load_units", lambda lines, *a, **k: kept.append(lines.is_cached) or load_units(lines, *a, **k))
+    sent = {r["table_name"]: r["rows_sent"] for r in jobs.initial_load(spark, str(tmp_path)).collect()}
+    assert kept == [True]
+    assert (sent["sale_items"], sent["channels"], sent["campaigns"]) == (5, 1, 0)
