@@ -7,6 +7,8 @@ import re
 
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import parse_day
+from salesmart.functions.text import null_markers
 from salesmart.model import CUSTOMER_COLUMNS, EXTRACT_SCHEMA, WAREHOUSE_SCHEMAS
 from salesmart.operators.clean import clean_extract
 from salesmart.operators.entities import batch_lines, numbered_order, versions
@@ -63,3 +65,10 @@ def test_first_load_cleans_the_extract_once(spark, tmp_path, monkeypatch):
     sent = {r["table_name"]: r["rows_sent"] for r in jobs.initial_load(spark, str(tmp_path)).collect()}
     assert kept == [True]
     assert (sent["sale_items"], sent["channels"], sent["campaigns"]) == (5, 1, 0)
+
+
+def test_markers_and_days_are_read_exactly(spark):
+    texts = spark.createDataFrame([(t,) for t in ["", "NA", "NA,N/A", " NA", "nan", "x", None]], "t string")
+    assert [r[0] for r in texts.select(null_markers(F.col("t"))).collect()] == [None, None, "NA,N/A", " NA", None, "x", None]
+    days = spark.createDataFrame([(t,) for t in ["2024-02-29", "2024-02-30", "0000-01-01", "0001-01-01 10:00:00", "2024-1-1"]], "t string")
+    assert [str(r[0]) for r in days.select(parse_day(F.col("t"))).collect()] == ["2024-02-29", "None", "None", "0001-01-01", "None"]
