@@ -18,9 +18,8 @@ with the rest.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +49,12 @@ BASE = 0x9E3779B97F4A7C15
 #: Lines of a crowd that one task compares with others at a time.
 BLOCK = 4096
 
+#: Characters whose words are hashed at a time.
+CHUNK = 1 << 19
+
+#: Whether a character is white space, by its code; the last entry stands for all codes from there on.
+SPACES = np.array([chr(code).isspace() for code in range(0x3002)])
+
 
 def blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\v\f")) == ""
@@ -150,12 +155,36 @@ def letter_sketch(line: str) -> int:
     return letter_sketches([line])[0] if line else -(1 << 31)
 
 
-class WordHashes(dict):
-    """A 64-bit hash of each word asked for."""
+@lru_cache(maxsize=1)
+def running_powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 2**bits powers of BASE and their inverses, modulo 2**64."""
+    powers, inverse = (np.full(1 << bits, x, np.uint64) for x in (BASE, pow(BASE, -1, 1 << 64)))
+    powers[0] = inverse[0] = 1
+    return np.multiply.accumulate(powers), np.multiply.accumulate(inverse)
+
+
+def running_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(sums, inverse): the values from a to b, wherever they stand, have the key (sums[b] - sums[a]) * inverse[a]."""
+    powers, inverse = running_powers(max(len(values), 2 * CHUNK - 1).bit_length())
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[: len(values)], out=sums[1:])
+    return sums, inverse
+
 
-    def __missing__(self, word: str) -> int:
-        self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return self[word]
+def word_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of some lines, which follow each other, and how many words each line has.
+
+    Words are those of str.split. All are hashed at once, by running sums of
+    characters times powers.
+    """
+    codes = np.frombuffer("\n".join([*lines, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    edges = np.flatnonzero(np.diff(SPACES[np.minimum(codes, len(SPACES) - 1)], prepend=True))
+    first, last = edges[::2], edges[1::2]
+    sums, inverse = running_sums(codes)
+    hashes = (sums[last] - sums[first]) * inverse[first]
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(BASE)
+    ends = np.cumsum([len(line) + 1 for line in lines])
+    return hashes ^ (hashes >> np.uint64(32)), np.diff(np.searchsorted(first, ends), prepend=0)
 
 
 def word_segment_keys(hashes: np.ndarray, sizes: np.ndarray, own: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,10 +194,7 @@ def word_segment_keys(hashes: np.ndarray, sizes: np.ndarray, own: bool) -> tuple
     line_keys, counted in words. How many a line has follows from its length.
     Running sums of hashes times powers give the key of any segment in one step.
     """
-    powers, inverse = (np.full(len(hashes) + 1, x, np.uint64) for x in (BASE, pow(BASE, -1, 1 << 64)))
-    powers[0] = inverse[0] = 1
-    powers, inverse = np.multiply.accumulate(powers), np.multiply.accumulate(inverse)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)])
+    sums, inverse = running_sums(hashes)
     starts, found = np.cumsum(sizes) - sizes, [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int32))]
     for shorter in range(1 if own else MOST + 1):
         allowed = word_edits(sizes - shorter)
@@ -206,29 +232,38 @@ def _keyed(batches: Iterator[pa.RecordBatch], edits: int, shortest: int) -> Iter
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
 
-def _word_keyed(batches: Iterator[pa.RecordBatch], own: bool, shortest: int) -> Iterator[pa.RecordBatch]:
-    """The keys under which long lines can be found or, with own=False, all others under which they look for lines."""
-    known = WordHashes()
+def _staying(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[tuple[list[int], list[int], list[str]]]:
+    """(documents, places, lines) of the lines that stay and have `shortest` characters, about CHUNK characters at a time."""
+    docs, places, found, size = [], [], [], 0
     for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
-        docs, places, sizes, hashes = array("q"), array("i"), array("q"), array("Q")
         for doc, text, stay in zip(*(batch.column(c).to_pylist() for c in ("_id", "_text", "stay")), strict=True):
             lines = text.split("\n")
             for pos in stay:
-                words = lines[pos].split()
-                if len(words) >= LONG and len(lines[pos]) >= shortest:
+                if len(lines[pos]) >= shortest:
                     docs.append(doc)
                     places.append(pos)
-                    sizes.append(len(words))
-                    hashes.extend(map(known.__getitem__, words))
-        if len(known) > 500_000:
-            known.clear()
-        if sizes:
-            sizes, hashes = np.array(sizes), np.array(hashes)
+                    found.append(lines[pos])
+                    size += len(lines[pos])
+                    if size >= CHUNK:
+                        yield docs, places, found
+                        docs, places, found, size = [], [], [], 0
+    if found:
+        yield docs, places, found
+
+
+def _word_keyed(batches: Iterator[pa.RecordBatch], own: bool, shortest: int) -> Iterator[pa.RecordBatch]:
+    """The keys under which long lines can be found or, with own=False, all others under which they look for lines."""
+    # So many words and the spaces between them take at least this many characters.
+    for docs, places, lines in _staying(batches, max(shortest, 2 * LONG - 1)):
+        hashes, sizes = word_hashes(lines)
+        long = sizes >= LONG
+        if long.any():
+            hashes, sizes = hashes[np.repeat(long, sizes)], sizes[long]
             # 32 parities of word counts; a changed word changes at most two.
             bits = np.uint32(1) << (hashes & np.uint64(31)).astype(np.uint32)
             sketch = np.bitwise_xor.reduceat(bits, np.cumsum(sizes) - sizes).view(np.int32)
             line, key, shorter = word_segment_keys(hashes, sizes, own)
-            columns = [key.view(np.int64), np.array(docs)[line], np.array(places)[line], sketch[line], shorter]
+            columns = [key.view(np.int64), np.array(docs)[long][line], np.array(places, np.int32)[long][line], sketch[line], shorter]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "doc", "pos", "sketch", "shorter"])
 
 

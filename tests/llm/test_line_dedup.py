@@ -35,6 +35,15 @@ def test_banded_distance_and_segments_miss_nothing():
                 assert ((ld.letter_sketch(a) ^ ld.letter_sketch(b)) & 0xFFFFFFFF).bit_count() <= 2 * limit
 
 
+def test_words_are_hashed_at_once_as_split_finds_them():
+    rng = random.Random(4)
+    lines = ["".join(rng.choices("ab é\u3000\x85\x1c\t\U0001f600", k=rng.randrange(30))) for _ in range(500)]
+    hashes, sizes = ld.word_hashes(lines)
+    words = [word for line in lines for word in line.split()]
+    assert sizes.tolist() == [len(line.split()) for line in lines]
+    assert len(set(zip(words, hashes.tolist(), strict=True))) == len(set(words)) == len(set(hashes.tolist()))
+
+
 def brute(docs, edits, shortest):
     lines = [(i, p, x) for i, t in sorted(docs) for p, x in enumerate((t or "").split("\n"))]
     seen, out = [], {i: [] for i, _ in docs}
