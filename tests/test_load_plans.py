@@ -11,7 +11,7 @@ from salesmart.functions.dates import parse_day
 from salesmart.functions.text import null_markers
 from salesmart.model import CUSTOMER_COLUMNS, EXTRACT_SCHEMA, WAREHOUSE_SCHEMAS
 from salesmart.operators.clean import clean_extract
-from salesmart.operators.entities import batch_lines, numbered_order, versions
+from salesmart.operators.entities import batch_lines, latest_lines, numbered_order, versions
 from salesmart.plans import jobs, load
 from salesmart.sources.tables import write_table
 
@@ -50,6 +50,15 @@ def test_versions_are_found_without_sorting_and_keep_file_order(spark, capsys):
     assert by_number == [4, 3, 2, 1, 0]
 
 
+def test_order_lines_are_shuffled_once(spark, capsys):
+    with load.caching():
+        items = load.split_batch(batch_lines(clean_extract(extract(spark)))).items
+        assert items.count() == 5
+        latest = latest_lines(items)
+        assert "Exchange" not in plan(latest, capsys).split("InMemoryRelation")[0]
+        assert sorted(r["item_id"] for r in latest.collect()) == [0, 1, 2, 3, 4]
+
+
 def test_lines_with_shared_ids_are_found_without_a_shuffle_of_the_extract(spark, capsys):
     stored = {"sale_items": spark.createDataFrame([(4, 9, 9, 1, None, None)], WAREHOUSE_SCHEMAS["sale_items"])}
     judged = jobs._judged_lines(spark, extract(spark), stored, None)
